@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["county_returns", "acs_county", "acs_payloads", "prior_mart"]
@@ -24,15 +25,15 @@ def _norm(v):
         return None if math.isnan(v) else v
     if v is pd.NaT:
         return None
+    if isinstance(v, (np.ndarray, list, tuple)):
+        return tuple(_norm(x) for x in v)
     try:
         if pd.isna(v):
             return None
     except (TypeError, ValueError):
         pass
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+    if isinstance(v, np.generic):
+        return v.item()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     return v
