@@ -46,12 +46,24 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 class ManagedTable:
-    """A Parquet table at `path`, optionally partitioned by one column."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_col: str | None = None):
+    """A table at `path` (Parquet unless `fmt` says otherwise), optionally partitioned by one column."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_col: str | None = None,
+        fmt: str = "parquet",
+        options: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_col = partition_col
+        self.fmt = fmt
+        self.options = dict(options or {})
+
+    def _reader(self, schema: T.StructType):
+        return self.spark.read.schema(schema).format(self.fmt).options(**self.options)
 
     # Reading ----------------------------------------------------------------
 
@@ -90,12 +102,12 @@ class ManagedTable:
         by_base: dict[str, list[str]] = defaultdict(list)
         for r in entries:
             by_base[r["base"]].append(r["path"])
+        if not m[0]["part_col"]:
+            return self._reader(schema).load(sorted(r["path"] for r in entries)).select(*names)
         frames = []
         for base, paths in sorted(by_base.items()):
-            reader = self.spark.read.schema(schema)
-            if m[0]["part_col"]:
-                reader = reader.option("basePath", base)
-            frames.append(reader.parquet(*sorted(paths)).select(*names))
+            reader = self._reader(schema).option("basePath", base)
+            frames.append(reader.load(sorted(paths)).select(*names))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -106,16 +118,15 @@ class ManagedTable:
     def _write_run(self, df: DataFrame) -> tuple[str, list[tuple[str | None, str]]]:
         """Write `df` to a fresh folder; return it and its (partition value, path) entries."""
         base = f"{self.path}/data/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
         if self.partition_col:
-            df.sortWithinPartitions(self.partition_col).write.mode("errorifexists").partitionBy(
-                self.partition_col
-            ).parquet(base)
-            files = self.spark.read.schema(df.schema).option("basePath", base).parquet(base).inputFiles()
+            df.sortWithinPartitions(self.partition_col).write.mode("errorifexists").format(self.fmt).options(
+                **self.options
+            ).partitionBy(self.partition_col).save(base)
+            files = self._reader(df.schema).option("basePath", base).load(base).inputFiles()
             pattern = re.compile(rf"/{re.escape(self.partition_col)}=([^/]*)/")
             values = sorted({unquote(mt.group(1)) for f in files if (mt := pattern.search(f))})
             return base, [(v, f"{base}/{self.partition_col}={v}") for v in values]
-        writer.parquet(base)
+        df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(base)
         return base, [(None, base)]
 
     def _commit(self, schema: T.StructType, entries: list[tuple[str | None, str, str]]) -> None:
@@ -131,6 +142,13 @@ class ManagedTable:
             f"{self.path}/_log/{commit_id}"
         )
 
+    def stage_named(self, df: DataFrame, value: object, name: str) -> "StagedWrite":
+        """Write `df` as one named piece holding the rows of partition `value`."""
+        base = f"{self.path}/data/{uuid.uuid4().hex}"
+        path = f"{base}/{name}"
+        df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(path)
+        return StagedWrite(self, df.schema, base, [(str(value), path)])
+
     def stage(self, df: DataFrame) -> "StagedWrite":
         """Write `df` completely to a fresh folder without changing the table."""
         base, entries = self._write_run(df)
@@ -159,20 +177,20 @@ class StagedWrite:
         self.entries = entries
 
     def read(self) -> DataFrame:
-        reader = self.table.spark.read.schema(self.schema)
-        if self.table.partition_col:
-            reader = reader.option("basePath", self.base)
         if not self.entries:
             return self.table.spark.createDataFrame([], self.schema)
-        return reader.parquet(*[p for _, p in self.entries]).select(*self.schema.fieldNames())
+        reader = self.table._reader(self.schema)
+        if self.table.partition_col:
+            reader = reader.option("basePath", self.base)
+        return reader.load([p for _, p in self.entries]).select(*self.schema.fieldNames())
 
     def commit_replace(self) -> None:
         self.table._commit(self.schema, [(v, self.base, p) for v, p in self.entries])
 
     def commit_partitions(self) -> None:
         t = self.table
-        if not t.partition_col:
-            raise ValueError("partition replacement needs a partitioned table")
+        if any(v is None for v, _ in self.entries):
+            raise ValueError("partition replacement needs partitioned or named pieces")
         m = t._manifest()
         if m is not None:
             current = T.StructType.fromJson(json.loads(m[0]["schema_json"]))
