@@ -45,6 +45,11 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def same_columns(a: T.StructType, b: T.StructType) -> bool:
+    """Same column names, order and types (nullability ignored)."""
+    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
+
+
 class ManagedTable:
     """A table at `path` (Parquet unless `fmt` says otherwise), optionally partitioned by one column."""
 
@@ -99,12 +104,15 @@ class ManagedTable:
         entries = [r for r in m if r["path"] is not None]
         if not entries:
             return self.spark.createDataFrame([], schema)
-        by_base: dict[str, list[str]] = defaultdict(list)
-        for r in entries:
-            by_base[r["base"]].append(r["path"])
         if not m[0]["part_col"]:
             return self._reader(schema).load(sorted(r["path"] for r in entries)).select(*names)
-        frames = []
+        frames = [
+            self._reader(schema).load(r["path"]).select(*names) for r in entries if r["part_value"] is None
+        ]
+        by_base = defaultdict(list)
+        for r in entries:
+            if r["part_value"] is not None:
+                by_base[r["base"]].append(r["path"])
         for base, paths in sorted(by_base.items()):
             reader = self._reader(schema).option("basePath", base)
             frames.append(reader.load(sorted(paths)).select(*names))
@@ -142,6 +150,17 @@ class ManagedTable:
             f"{self.path}/_log/{commit_id}"
         )
 
+    def adopt(self, existing_path: str) -> None:
+        """Make existing Parquet files (an earlier system's table) the first version.
+
+        Nothing is copied or changed: the manifest points at the files as they
+        are, and the next replace writes a new version beside them.
+        """
+        if self._manifest() is not None:
+            raise ValueError(f"{self.path} already has versions")
+        schema = self.spark.read.parquet(existing_path).schema
+        self._commit(schema, [(None, existing_path, existing_path)])
+
     def stage_named(self, df: DataFrame, value: object, name: str) -> "StagedWrite":
         """Write `df` as one named piece holding the rows of partition `value`."""
         base = f"{self.path}/data/{uuid.uuid4().hex}"
@@ -158,6 +177,16 @@ class ManagedTable:
         """Replace the whole table with `df`, atomically for readers."""
         self.stage(df).commit_replace()
 
+    def partition_replaceable(self, schema: T.StructType) -> bool:
+        """True if `replace_partitions` can apply a frame of `schema` to this table."""
+        m = self._manifest()
+        if m is None:
+            return False
+        current = T.StructType.fromJson(json.loads(m[0]["schema_json"]))
+        same = same_columns(current, schema)
+        flat = any(r["path"] is not None and r["part_value"] is None for r in m)
+        return same and not flat and m[0]["part_col"] == self.partition_col
+
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace only the partitions present in `df`; others keep their files.
 
@@ -194,8 +223,10 @@ class StagedWrite:
         m = t._manifest()
         if m is not None:
             current = T.StructType.fromJson(json.loads(m[0]["schema_json"]))
-            if current != self.schema:
+            if not same_columns(current, self.schema):
                 raise ValueError("schema changed; replace the whole table instead")
+            if any(r["path"] is not None and r["part_value"] is None for r in m):
+                raise ValueError("the table holds unpartitioned files; replace the whole table instead")
         written = {v for v, _ in self.entries}
         kept = [
             (r["part_value"], r["base"], r["path"])
