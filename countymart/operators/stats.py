@@ -59,40 +59,47 @@ def least_squares(
         + [T.StructField(c, T.DoubleType()) for c in ["intercept", *coef_names, "r_squared"]]
     )
 
+    # Column names the solver reads, resolved here so the function shipped to
+    # the Python workers needs nothing from this package.
+    by_names = list(by)
+    sx_cols = [_s(c) for c in xs]
+    sxx_cols = [[_s(a, b) if i <= j else _s(b, a) for j, b in enumerate(xs)] for i, a in enumerate(xs)]
+    sxy_cols = [_s(c, y) for c in xs]
+    sy_col, syy_col = _s(y), _s(y, y)
+    out_names = ["intercept", *coef_names, "r_squared"]
+    field_names = out_schema.fieldNames()
+
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
                 n = 0 if pd.isna(rec["n"]) else int(rec["n"])
-                res = {c: rec[c] for c in by}
+                res = {c: rec[c] for c in by_names}
                 res["n"] = n
                 fit = None
                 if n >= min_rows and n > 0:
-                    sx = np.array([rec[_s(c)] for c in xs])
-                    sy = rec[_s(y)]
-                    sxx = np.empty((p, p))
-                    for i, a in enumerate(xs):
-                        for j, b in enumerate(xs):
-                            key = _s(a, b) if i <= j else _s(b, a)
-                            sxx[i, j] = rec[key]
-                    sxy = np.array([rec[_s(c, y)] for c in xs])
-                    syy = rec[_s(y, y)]
+                    sx = np.array([rec[c] for c in sx_cols], dtype=float)
+                    sxx = np.array([[rec[c] for c in row] for row in sxx_cols], dtype=float).reshape(p, p)
+                    sxy = np.array([rec[c] for c in sxy_cols], dtype=float)
+                    sy, syy = float(rec[sy_col]), float(rec[syy_col])
                     mx, my = sx / n, sy / n
                     cxx = sxx - n * np.outer(mx, mx)
                     cxy = sxy - n * mx * my
                     cyy = syy - n * my * my
-                    sv = np.linalg.svd(cxx, compute_uv=False) if p else np.array([])
-                    scale = max(float(np.max(np.abs(cxx))) if p else 0.0, 1e-300)
-                    if p == 0 or sv.min() > 1e-10 * scale:
-                        b = np.linalg.solve(cxx, cxy) if p else np.array([])
-                        intercept = my - float(b @ mx) if p else my
-                        rss = cyy - float(b @ cxy)
-                        r2 = None if cyy <= 0 else 1.0 - rss / cyy
-                        fit = (intercept, *b.tolist(), r2)
-                for c, v in zip(["intercept", *coef_names, "r_squared"], fit or [None] * (p + 2)):
+                    if p == 0:
+                        fit = (my, None if cyy <= 0 else 0.0)
+                    else:
+                        sv = np.linalg.svd(cxx, compute_uv=False)
+                        scale = max(float(np.max(np.abs(cxx))), 1e-300)
+                        if sv.min() > 1e-10 * scale:
+                            b = np.linalg.solve(cxx, cxy)
+                            rss = cyy - float(b @ cxy)
+                            r2 = None if cyy <= 0 else 1.0 - rss / cyy
+                            fit = (my - float(b @ mx), *b.tolist(), r2)
+                for c, v in zip(out_names, fit or [None] * len(out_names)):
                     res[c] = v
                 out.append(res)
-            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+            yield pd.DataFrame(out, columns=field_names)
 
     return sums.mapInPandas(solve, out_schema)
 

@@ -21,14 +21,14 @@ from countymart.plans.inputs import SQL_WHITESPACE, returns_table, survey_table
 from countymart.plans.mart import MART_SQL, two_party_demographics_mart
 from countymart.plans.staging import latest_snapshot
 
-QUINTILE_ORDER = [F.col("pct_bachelors_plus").asc(), F.col("county_fips").asc(), F.col("state_po").asc()]
+QUINTILE_ORDER = ["pct_bachelors_plus", "county_fips", "state_po"]
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
 def education_quintiles(mart: DataFrame) -> DataFrame:
     """Mart rows with a degree share, each tagged with its quintile within its year."""
     rows = mart.where(F.col("pct_bachelors_plus").isNotNull())
-    return exact_ntile(rows, ["election_year"], QUINTILE_ORDER, 5, out="quintile")
+    return exact_ntile(rows, ["election_year"], [F.col(c).asc() for c in QUINTILE_ORDER], 5, out="quintile")
 
 
 def quintile_means(mart: DataFrame, year: int) -> DataFrame:
