@@ -21,12 +21,14 @@ from countymart.operators.quality import (
     union_all,
     unique_failures,
 )
-from countymart.plans.inputs import DEFAULT_VINTAGE, returns_table, survey_table
+from countymart.plans.inputs import DEFAULT_VINTAGE, SQL_WHITESPACE, returns_table, survey_table
 from countymart.plans.mart import MART_SQL, build_mart
+from countymart.functions import trim_text
 from countymart.plans.staging import (
     STAGED_DEMOGRAPHICS_SQL,
     STAGED_RETURNS_SQL,
     TWO_PARTIES,
+    clean_return_lines,
     stage_demographics,
     stage_returns,
 )
@@ -225,6 +227,42 @@ def state_match_coverage(spark: SparkSession, folder: str, vintage: int = DEFAUL
     return match_coverage(s, stage_demographics(survey_table(spark, folder), vintage))
 
 
+def state_conflicts(staged_returns: DataFrame) -> DataFrame:
+    """Codes staged under more than one state in a year (NULL counts as a state).
+
+    Such a code gives the mart two rows with the same key. `states` is sorted
+    by byte order with NULL last.
+    """
+    pairs = staged_returns.select("county_fips", "election_year", "state_po").distinct()
+    g = pairs.groupBy("county_fips", "election_year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array_sort(F.collect_list("state_po")).alias("known"),
+        F.max(F.col("state_po").isNull()).alias("has_null"),
+    )
+    states = F.when(F.col("has_null"), F.concat("known", F.array(F.lit(None).cast("string")))).otherwise(
+        F.col("known")
+    )
+    return g.where(F.col("n") > 1).select("county_fips", "election_year", states.alias("states"))
+
+
+def state_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return state_conflicts(stage_returns(returns_table(spark, folder)))
+
+
+def name_mismatches(raw_returns: DataFrame, staged_demographics: DataFrame) -> DataFrame:
+    """(code, returns name, survey name) where the survey name does not start with the
+    returns name, ignoring case and outer blanks: a sign the code matched the wrong place."""
+    names = clean_return_lines(raw_returns).select("county_fips", "county_name").distinct()
+    places = staged_demographics.select("county_fips", "geo_name").distinct()
+    joined = names.join(places, "county_fips", "inner")
+    agrees = F.upper(trim_text("geo_name")).startswith(F.upper(F.col("county_name")))
+    return joined.where(~agrees).select("county_fips", "county_name", "geo_name")
+
+
+def false_match_suspects(spark: SparkSession, folder: str, vintage: int = DEFAULT_VINTAGE) -> DataFrame:
+    return name_mismatches(returns_table(spark, folder), stage_demographics(survey_table(spark, folder), vintage))
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 
 _STAGED = f"WITH s AS ({STAGED_RETURNS_SQL}), c AS ({STAGED_DEMOGRAPHICS_SQL})"
@@ -322,3 +360,23 @@ SELECT state_po,
        CAST(count(*) FILTER (WHERE NOT matched) AS BIGINT) AS orphan_rows
 FROM flagged GROUP BY state_po
 """
+
+STATE_CONFLICTS_SQL = f"""
+WITH s AS ({STAGED_RETURNS_SQL}),
+p AS (SELECT DISTINCT county_fips, election_year, state_po FROM s)
+SELECT county_fips, election_year, list_sort(list(state_po), 'ASC', 'NULLS LAST') AS states
+FROM p GROUP BY county_fips, election_year HAVING count(*) > 1
+"""
+
+FALSE_MATCH_SQL = f"""
+WITH c AS ({STAGED_DEMOGRAPHICS_SQL}),
+n AS (
+    SELECT DISTINCT lpad(CAST(county_fips AS VARCHAR), 5, '0') AS county_fips,
+           trim(county_name, {SQL_WHITESPACE}) AS county_name
+    FROM county_returns
+    WHERE source_file = (SELECT max(source_file) FROM county_returns) AND county_fips IS NOT NULL
+)
+SELECT DISTINCT n.county_fips, n.county_name, c.geo_name
+FROM n JOIN c ON n.county_fips = c.county_fips
+WHERE NOT starts_with(upper(trim(c.geo_name, {SQL_WHITESPACE})), upper(n.county_name))
+"""
