@@ -114,9 +114,12 @@ def correlation(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
     yv = F.when(both, F.col(y).cast("double"))
     g = df.groupBy(*by).agg(
         F.count_if(both).cast("long").alias("counties"),
-        F.corr(xv, yv).alias("r"),
+        F.covar_pop(xv, yv).alias("cxy"),
         F.var_pop(xv).alias("vx"),
         F.var_pop(yv).alias("vy"),
     )
-    ok = (F.col("counties") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan("r")
-    return g.select(*by, "counties", F.when(ok, F.col("r")).alias("correlation"))
+    # `F.corr` divides by zero under ANSI mode when a variance is 0; dividing
+    # the central moments with try_divide gives the same value, or NULL.
+    r = F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))
+    ok = (F.col("counties") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    return g.select(*by, "counties", F.when(ok, r).alias("correlation"))
