@@ -63,14 +63,31 @@ def _stack(df: DataFrame, names: list[str], value_cols: list[str], label: str =
 
 
 def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Per column: all rows, distinct non-NULL values (exact) and NULLs, in one pass."""
+    """Per column: all rows, distinct non-NULL values (exact) and NULLs.
+
+    Every value is turned into (column name, value as text) by one `stack`,
+    so a single aggregation counts distinct values for all columns at once;
+    the map-side partial aggregate keeps only each task's distinct values per
+    column before the shuffle. The text form is exact for every type here
+    (integers, text, timestamps), so distinctness is unchanged.
+    """
     columns = columns or df.columns
-    aggs: list[Column] = []
-    for c in columns:
-        aggs.append(F.count(F.lit(1)).alias(f"{c}__rows"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"{c}__distinct_values"))
-        aggs.append(F.count_if(F.col(c).isNull()).cast("long").alias(f"{c}__nulls"))
-    return _stack(df.agg(*aggs), columns, ["rows", "distinct_values", "nulls"])
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
+    values = df.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+    per_value = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.count("value").alias("distinct_values"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    zero = F.lit(0).cast("long")
+    return names.join(counts, "column_name", "left").select(
+        "column_name",
+        F.coalesce("rows", zero).alias("rows"),
+        F.coalesce("distinct_values", zero).alias("distinct_values"),
+        F.coalesce("nulls", zero).alias("nulls"),
+    )
 
 
 def column_counts(spark: SparkSession, folder: str) -> DataFrame:
