@@ -263,6 +263,32 @@ def false_match_suspects(spark: SparkSession, folder: str, vintage: int = DEFAUL
     return name_mismatches(returns_table(spark, folder), stage_demographics(survey_table(spark, folder), vintage))
 
 
+def padding_effect(raw_returns: DataFrame, staged_demographics: DataFrame) -> DataFrame:
+    """Orphan rows and codes of the cross-match check with and without code padding.
+
+    Without padding, `1001` stays `'1001'` and misses the survey's `'01001'`;
+    the unpadded variant shows how much of the gate's margin the repair buys.
+    """
+    padded = stage_returns(raw_returns)
+    unpadded = stage_returns(raw_returns.withColumn("county_fips", F.col("county_fips").cast("string"))).withColumn(
+        "county_fips", F.regexp_replace("county_fips", "^0+", "")
+    )
+    severity = STAGING_SEVERITIES[ORPHAN_CHECK]
+    rows = []
+    for variant, staged in (("padded", padded), ("unpadded", unpadded)):
+        o = orphan_returns(staged, staged_demographics)
+        rows.append(
+            o.agg(
+                F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("county_fips").alias("orphan_codes")
+            ).select(F.lit(variant).alias("variant"), "orphan_rows", "orphan_codes")
+        )
+    return union_all(rows).withColumn("status", severity.status(F.col("orphan_rows")))
+
+
+def padding_impact(spark: SparkSession, folder: str, vintage: int = DEFAULT_VINTAGE) -> DataFrame:
+    return padding_effect(returns_table(spark, folder), stage_demographics(survey_table(spark, folder), vintage))
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 
 _STAGED = f"WITH s AS ({STAGED_RETURNS_SQL}), c AS ({STAGED_DEMOGRAPHICS_SQL})"
@@ -380,3 +406,25 @@ SELECT DISTINCT n.county_fips, n.county_name, c.geo_name
 FROM n JOIN c ON n.county_fips = c.county_fips
 WHERE NOT starts_with(upper(trim(c.geo_name, {SQL_WHITESPACE})), upper(n.county_name))
 """
+
+PADDING_IMPACT_SQL = f"""
+WITH c AS ({STAGED_DEMOGRAPHICS_SQL}),
+p AS ({STAGED_RETURNS_SQL}),
+u AS (SELECT * REPLACE (ltrim(county_fips, '0') AS county_fips) FROM ({STAGED_RETURNS_SQL.replace(
+    "lpad(CAST(county_fips AS VARCHAR), 5, '0')", "CAST(county_fips AS VARCHAR)")})),
+o AS (
+    SELECT 'padded' AS variant, county_fips FROM p
+    WHERE county_fips NOT IN (SELECT county_fips FROM c WHERE county_fips IS NOT NULL)
+    UNION ALL
+    SELECT 'unpadded', county_fips FROM u
+    WHERE county_fips NOT IN (SELECT county_fips FROM c WHERE county_fips IS NOT NULL)
+),
+v AS (SELECT * FROM (VALUES ('padded'), ('unpadded')) t(variant)),
+g AS (
+    SELECT v.variant, count(o.county_fips) AS orphan_rows, count(DISTINCT o.county_fips) AS orphan_codes
+    FROM v LEFT JOIN o ON v.variant = o.variant GROUP BY v.variant
+)
+SELECT variant, orphan_rows, orphan_codes,
+       CASE WHEN orphan_rows > 1000 THEN 'error' WHEN orphan_rows > 0 THEN 'warn' ELSE 'pass' END AS status
+FROM g
+"""
