@@ -32,7 +32,7 @@ from countymart.plans.staging import (
     stage_demographics,
     stage_returns,
 )
-from countymart.session import new_run_dir
+from countymart.session import checkpointed, new_run_dir
 from countymart.sources.tables import ManagedTable
 
 ORPHAN_CHECK = "returns_fips_in_census"
@@ -137,13 +137,23 @@ def mart_report(mart: DataFrame) -> DataFrame:
 # Jobs over a folder of landed tables ------------------------------------------
 
 
-def _staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return stage_returns(returns_table(spark, folder)), stage_demographics(survey_table(spark, folder))
+def _staged(spark: SparkSession, folder: str, reused: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Staged returns and demographics; `reused` checkpoints them first.
+
+    Several checks read the staged rows, each pruning different columns, so
+    Spark cannot share one scan between them. Checkpointing the small staged
+    tables once means the raw lines are read and aggregated a single time,
+    and the lineage is cut there.
+    """
+    s, c = stage_returns(returns_table(spark, folder)), stage_demographics(survey_table(spark, folder))
+    if reused:
+        return checkpointed(s), checkpointed(c)
+    return s, c
 
 
 def staging_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Grade the staging checks and store the orphan rows as an audit table."""
-    s, c = _staged(spark, folder)
+    s, c = _staged(spark, folder, reused=True)
     audit = ManagedTable(spark, f"{new_run_dir(spark, 'staging_checks')}/orphan_returns_audit")
     audit.replace(orphan_returns(s, c))
     return staging_report(s, c, audit.read())
@@ -174,7 +184,7 @@ def orphan_key_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     s, c = _staged(spark, folder)
-    return mart_report(build_mart(s, c))
+    return mart_report(checkpointed(build_mart(s, c)))
 
 
 def _with_match_flag(staged_returns: DataFrame, staged_demographics: DataFrame) -> DataFrame:
@@ -201,7 +211,7 @@ def join_loss(staged_returns: DataFrame, staged_demographics: DataFrame, mart: D
 
 
 def join_loss_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    s, c = _staged(spark, folder)
+    s, c = _staged(spark, folder, reused=True)
     return join_loss(s, c, build_mart(s, c))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -29,3 +29,13 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one run of job `name`."""
     return f"{work_root(spark)}/countymart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and saved in the shared checkpoint folder, lineage cut.
+
+    Later readers re-read the saved copy instead of recomputing `df`, and a
+    lost executor costs a re-read, not a recomputation from the raw tables.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
