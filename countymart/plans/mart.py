@@ -5,8 +5,8 @@ Republican votes, their sum and the Democratic share, joined to the county's
 demographics and ratios (degree holders per adult 25+, and three groups per
 race-and-ethnicity universe; fractions, not percentages).
 
-Plan: the party pivot is one hash aggregate on already-collapsed rows, done
-before the join, so the join sees one row per county-year-office. The join is
+Plan: the party pivot is one aggregate on already-collapsed rows, done before
+the join, so the join sees one row per county-year-office. The join is
 a plain inner equi-join with no hint: Spark broadcasts the demographics only
 while their size is under `spark.sql.autoBroadcastJoinThreshold` (and AQE
 re-checks it at run time); a larger survey falls back to a sort-merge join.
@@ -53,9 +53,16 @@ MART_COLUMNS = [
 
 
 def party_votes(staged_returns: DataFrame) -> DataFrame:
-    """Democratic and Republican votes side by side per county-year-office-state."""
+    """Democratic and Republican votes side by side per county-year-office-state.
+
+    The staged rows are clustered by county code first: that one shuffle
+    serves both this pivot (its keys include the code) and a sort-merge join
+    on the code, should the demographics be too large to broadcast. Staged
+    rows are already collapsed (a few per county and year), so no county can
+    skew it.
+    """
     return pivot_conditional(
-        staged_returns,
+        staged_returns.repartition("county_fips"),
         MART_GRAIN,
         category="party",
         columns={"DEMOCRAT": "dem_votes", "REPUBLICAN": "rep_votes"},
