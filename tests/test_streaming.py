@@ -84,3 +84,48 @@ def test_payload_stream_grades_each_request_once(spark, data_dir, tmp_path):
     want = grade_payloads(spark.read.parquet(f"{data_dir}/sf0.1/acs_payloads.parquet"))
     cols = ["request_id", "vintage", "state_code", "verdict", "data_rows"]
     assert_same_rows(got.select(*cols).toPandas(), want.select(*cols).toPandas())
+
+
+def _csv(path, lines):
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+
+
+CSV_HEADER = (
+    "year,state,state_po,county_name,county_fips,office,candidate,party,candidatevotes,totalvotes,"
+    "version,mode,precinct,reported_at"
+)
+
+
+def _line(year, votes):
+    # A made-up return line.
+    return f"{year},AAA,AA,Alder,1001,US PRESIDENT,X,DEMOCRAT,{votes},NA,20250101,TOTAL,NA,{year}-11-05 01:00:00"
+
+
+def test_snapshot_watcher_keeps_newest_rejects_bad_and_resumes(spark, tmp_path):
+    from countymart.streaming.snapshots import ingest_snapshots
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    wh, ckpt = str(tmp_path / "wh"), str(tmp_path / "ckpt")
+    _csv(landing / "countypres_2000-2024.csv", [CSV_HEADER, _line(2024, 7), _line(2024, 7)])
+    _csv(landing / "countypres_2000-2020.csv", [CSV_HEADER, _line(2020, 1)])
+    first = ingest_snapshots(spark, str(landing), wh, ckpt)
+    assert sorted(r["candidatevotes"] for r in first.collect()) == [7, 7]
+
+    _csv(landing / "countypres_2000-2028.csv", [CSV_HEADER, _line(2028, 9), _line(2028, 9).replace(",9,", ",nine,")])
+    after_bad = ingest_snapshots(spark, str(landing), wh, ckpt)
+    assert sorted(r["candidatevotes"] for r in after_bad.collect()) == [7, 7]
+
+    _csv(landing / "countypres_2000-2030.csv", [CSV_HEADER, _line(2030, 4), _line(2030, 4) + ",extra"])
+    _csv(landing / "countypres_2000-2031.csv", [CSV_HEADER, _line(2031, 4), "2031,AAA,AA"])
+    after_ragged = ingest_snapshots(spark, str(landing), wh, ckpt)
+    assert sorted(r["candidatevotes"] for r in after_ragged.collect()) == [7, 7]
+
+    _csv(landing / "countypres_2000-2032.csv", [CSV_HEADER, _line(2032, 3)])
+    resumed = ingest_snapshots(spark, str(landing), wh, ckpt)
+    assert [r["year"] for r in resumed.collect()] == [2032]
+    assert resumed.columns == [
+        "year", "state", "state_po", "county_name", "county_fips", "office", "candidate", "party",
+        "candidatevotes", "totalvotes", "version", "mode", "precinct", "reported_at",
+    ]
