@@ -80,7 +80,7 @@ def pivot_conditional(
 def global_max_default(df: DataFrame, col: str, default: int = 0) -> Column:
     """Whole-table maximum with a default, as a lazy scalar subquery.
 
-    Spark evaluates the subquery once; nothing is collected to the driver.
+    Spark evaluates the subquery once; nothing is collected to the Spark driver.
     """
     return df.agg(F.coalesce(F.max(col), F.lit(default))).scalar()
 

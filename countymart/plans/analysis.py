@@ -256,7 +256,7 @@ def county_office_winners(spark: SparkSession, folder: str) -> DataFrame:
     return race_winners(returns_table(spark, folder))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# The same results stated as DuckDB SQL over the landed tables, for tests ----
 
 _M = f"WITH m AS ({MART_SQL})"
 

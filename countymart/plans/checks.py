@@ -299,7 +299,7 @@ def padding_impact(spark: SparkSession, folder: str, vintage: int = DEFAULT_VINT
     return padding_effect(returns_table(spark, folder), stage_demographics(survey_table(spark, folder), vintage))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# The same results stated as DuckDB SQL over the landed tables, for tests ----
 
 _STAGED = f"WITH s AS ({STAGED_RETURNS_SQL}), c AS ({STAGED_DEMOGRAPHICS_SQL})"
 

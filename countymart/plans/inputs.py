@@ -22,7 +22,7 @@ NEWEST_SNAPSHOT_FILE = "countypres_2000-2024.csv"
 # The survey vintage joined to every election year.
 DEFAULT_VINTAGE = 2023
 
-# The same white-space set as `trim_text`, written for DuckDB reference SQL.
+# The same white-space set as `trim_text`, for the DuckDB statements of the same results.
 SQL_WHITESPACE = "(" + " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE) + ")"
 
 

@@ -117,7 +117,7 @@ def two_party_demographics_mart(spark: SparkSession, folder: str) -> DataFrame:
     return mart_from_tables(returns_table(spark, folder), survey_table(spark, folder))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# The same results stated as DuckDB SQL over the landed tables, for tests ----
 
 MART_SQL = f"""
 WITH s AS ({STAGED_RETURNS_SQL}),

@@ -383,7 +383,7 @@ def minor_party_share(spark: SparkSession, folder: str) -> DataFrame:
     return minor_share(office_pivot(all_office_party_votes(returns_table(spark, folder))))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# The same results stated as DuckDB SQL over the landed tables, for tests ----
 
 _LATEST = "(SELECT * FROM county_returns WHERE source_file = (SELECT max(source_file) FROM county_returns))"
 

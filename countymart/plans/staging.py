@@ -179,7 +179,7 @@ def demographics_staging(spark: SparkSession, folder: str, vintage: int = DEFAUL
     return spark.table(STAGED_SURVEY_VIEW)
 
 
-# Reference SQL (DuckDB), over views named like the landed tables -------------
+# The same results stated as DuckDB SQL over the landed tables, for tests ----
 
 STAGED_RETURNS_SQL = f"""
 WITH raw AS (

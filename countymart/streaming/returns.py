@@ -182,7 +182,7 @@ def streaming_mart_upsert(spark: SparkSession, folder: str, vintage: int = DEFAU
     return run_mart_upsert(spark, returns_stream(spark, folder), demographics, root)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# The same results stated as DuckDB SQL over the landed tables, for tests ----
 
 DAILY_COUNTS_SQL = """
 SELECT upper(trim(state_po)) AS state_po, CAST(reported_at AS DATE) AS day, count(*) AS lines,

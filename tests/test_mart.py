@@ -1,4 +1,4 @@
-"""The staged views and the mart against their reference SQL."""
+"""The staged views and the mart against their results stated in DuckDB SQL."""
 
 from countymart.plans.mart import MART_COLUMNS, MART_SQL, two_party_demographics_mart
 from countymart.plans.staging import (
