@@ -73,16 +73,25 @@ class ManagedTable:
     # Reading ----------------------------------------------------------------
 
     def _manifest(self) -> list | None:
+        """Rows of the newest committed manifest, or None.
+
+        Commit folders sort by sequence number, so only file paths are listed
+        (no file is opened) and just the newest manifest file is read; the
+        cost does not grow with the number of earlier commits.
+        """
         try:
-            log = (
-                self.spark.read.schema(MANIFEST_SCHEMA)
+            listing = (
+                self.spark.read.format("binaryFile")
                 .option("recursiveFileLookup", "true")
-                .parquet(f"{self.path}/_log")
+                .option("pathGlobFilter", "*.parquet")
+                .load(f"{self.path}/_log")
             )
+            newest = listing.agg(F.max("path").alias("path")).first()["path"]
         except AnalysisException:
             return None
-        rows = log.where(F.col("commit_id") == log.agg(F.max("commit_id")).scalar()).collect()
-        return rows or None
+        if newest is None:
+            return None
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(newest).collect() or None
 
     def exists(self) -> bool:
         return self._manifest() is not None
@@ -161,6 +170,30 @@ class ManagedTable:
         schema = self.spark.read.parquet(existing_path).schema
         self._commit(schema, [(None, existing_path, existing_path)])
 
+    def piece_count(self) -> int:
+        m = self._manifest()
+        return 0 if m is None else sum(1 for r in m if r["path"] is not None)
+
+    def compact_before(self, keep_value: str) -> None:
+        """Rewrite every named piece except `keep_value` as one piece, in one commit.
+
+        For tables of named pieces (no partition column), such as per-batch
+        appends. Readers see the same rows before and after.
+        """
+        m = self._manifest()
+        if m is None or self.partition_col:
+            return
+        schema = T.StructType.fromJson(json.loads(m[0]["schema_json"]))
+        old = [r for r in m if r["path"] is not None and r["part_value"] != keep_value]
+        kept = [(r["part_value"], r["base"], r["path"]) for r in m if r["path"] is not None and r["part_value"] == keep_value]
+        if len(old) < 2:
+            return
+        rows = self._reader(schema).load(sorted(r["path"] for r in old)).select(*schema.fieldNames())
+        base = f"{self.path}/data/{uuid.uuid4().hex}"
+        path = f"{base}/compacted-before-{keep_value}"
+        rows.write.mode("errorifexists").format(self.fmt).options(**self.options).save(path)
+        self._commit(schema, [(f"compacted-before-{keep_value}", base, path)] + kept)
+
     def stage_named(self, df: DataFrame, value: object, name: str) -> "StagedWrite":
         """Write `df` as one named piece holding the rows of partition `value`."""
         base = f"{self.path}/data/{uuid.uuid4().hex}"
