@@ -5,7 +5,9 @@ its cost grows with the data. Here the rows are range-partitioned on
 (group, order) into many tasks instead. Each task numbers its own rows, the
 per-task counts (a table of partitions x groups, independent of row count)
 give each task its offset, and offset + local number is the exact position.
-Equal range keys always land in the same task, so ties are never split.
+Equal range keys always land in the same task, so ties are never split. The
+numbered rows are checkpointed, so the counts and the rows agree on every
+row's task even if a stage is recomputed.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countymart.session import checkpointed
+
 _PART = "__range_part"
 _LOCAL = "__local_rank"
 _CNT = "__part_rows"
@@ -49,7 +53,10 @@ def ranked(
     by_cols = [F.col(c) for c in by]
     spread = df.repartitionByRange(n, *by_cols, *order).withColumn(_PART, F.spark_partition_id())
     local_fn = F.row_number() if method == "row_number" else F.rank()
-    local = spread.withColumn(_LOCAL, local_fn.over(Window.partitionBy(_PART, *by).orderBy(*order)))
+    # Saved once: the per-task counts and the numbered rows must see the same
+    # task of every row. Computing the range split twice could sample
+    # different bounds, and a lost executor must not re-split the rows.
+    local = checkpointed(spread.withColumn(_LOCAL, local_fn.over(Window.partitionBy(_PART, *by).orderBy(*order))))
 
     counts = local.groupBy(_PART, *by).agg(F.count(F.lit(1)).alias(_CNT))
     before = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
