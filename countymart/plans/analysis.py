@@ -13,13 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countymart.functions import normalize_label, zero_pad_code
+from countymart.functions import normalize_label, safe_divide, zero_pad_code
 from countymart.operators.aggregates import prefer_total_sum
 from countymart.operators.ranking import exact_ntile, ranked
 from countymart.operators.stats import correlation, least_squares
 from countymart.plans.inputs import SQL_WHITESPACE, returns_table, survey_table
-from countymart.plans.mart import MART_SQL, two_party_demographics_mart
-from countymart.plans.staging import latest_snapshot
+from countymart.plans.mart import MART_SQL, PARTY_VOTES_SQL, party_votes, two_party_demographics_mart
+from countymart.plans.staging import (
+    STAGED_DEMOGRAPHICS_SQL,
+    STAGED_RETURNS_SQL,
+    latest_snapshot,
+    stage_demographics,
+    stage_returns,
+)
 
 QUINTILE_ORDER = ["pct_bachelors_plus", "county_fips", "state_po"]
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -156,6 +162,54 @@ def turnout_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return turnout_above_population(two_party_demographics_mart(spark, folder))
 
 
+def turnout_trend(staged_returns: DataFrame, staged_demographics: DataFrame) -> DataFrame:
+    """Two-party votes per adult (25 and over) per county and year, and the change from the previous cycle.
+
+    The previous cycle is the county's preceding election year in the data,
+    for the same state and office. It is found with `lag` on the pivoted
+    votes, which are one row per county, year, office and state and already
+    clustered by county, so the window adds no shuffle and no county can
+    grow a large group. The adult count comes from the one staged vintage,
+    so the change in votes per adult is the change in votes over a fixed
+    population.
+    """
+    cycle = Window.partitionBy("county_fips", "state_po", "office").orderBy("election_year")
+    votes = party_votes(staged_returns).select(
+        "county_fips",
+        "state_po",
+        "office",
+        "election_year",
+        (F.col("dem_votes") + F.col("rep_votes")).alias("two_party_votes"),
+    )
+    trend = votes.select(
+        "*",
+        F.lag("election_year").over(cycle).alias("prev_election_year"),
+        F.lag("two_party_votes").over(cycle).alias("prev_two_party_votes"),
+    )
+    adults = staged_demographics.select("county_fips", F.col("pop_25_plus").alias("adult_population"))
+    joined = trend.join(adults, "county_fips", "inner")
+    per_adult = safe_divide("two_party_votes", "adult_population")
+    prev_per_adult = safe_divide("prev_two_party_votes", "adult_population")
+    return joined.select(
+        "county_fips",
+        "state_po",
+        "office",
+        "election_year",
+        "two_party_votes",
+        "adult_population",
+        per_adult.alias("votes_per_adult"),
+        "prev_election_year",
+        "prev_two_party_votes",
+        prev_per_adult.alias("prev_votes_per_adult"),
+        (per_adult - prev_per_adult).alias("change_per_adult"),
+    )
+
+
+def county_turnout_trend(spark: SparkSession, folder: str) -> DataFrame:
+    staged = stage_returns(returns_table(spark, folder))
+    return turnout_trend(staged, stage_demographics(survey_table(spark, folder)))
+
+
 def share_ranks(mart: DataFrame) -> DataFrame:
     """Rank counties within state and year by share, ties sharing a rank."""
     m = (
@@ -359,3 +413,24 @@ SELECT year, county_fips, office,
        max(votes) FILTER (WHERE place = 1) - max(votes) FILTER (WHERE place = 2) AS margin
 FROM r GROUP BY year, county_fips, office
 """
+
+COUNTY_TURNOUT_TREND_SQL = f"""
+WITH s AS ({STAGED_RETURNS_SQL}),
+c AS ({STAGED_DEMOGRAPHICS_SQL}),
+v AS ({PARTY_VOTES_SQL}),
+t AS (
+    SELECT county_fips, state_po, office, election_year, dem_votes + rep_votes AS two_party_votes,
+           lag(election_year) OVER w AS prev_election_year,
+           lag(dem_votes + rep_votes) OVER w AS prev_two_party_votes
+    FROM v
+    WINDOW w AS (PARTITION BY county_fips, state_po, office ORDER BY election_year)
+)
+SELECT t.county_fips, t.state_po, t.office, t.election_year, t.two_party_votes,
+       c.pop_25_plus AS adult_population,
+       CAST(t.two_party_votes AS DOUBLE) / NULLIF(c.pop_25_plus, 0) AS votes_per_adult,
+       t.prev_election_year, t.prev_two_party_votes,
+       CAST(t.prev_two_party_votes AS DOUBLE) / NULLIF(c.pop_25_plus, 0) AS prev_votes_per_adult,
+       CAST(t.two_party_votes AS DOUBLE) / NULLIF(c.pop_25_plus, 0)
+         - CAST(t.prev_two_party_votes AS DOUBLE) / NULLIF(c.pop_25_plus, 0) AS change_per_adult
+FROM t JOIN c ON t.county_fips = c.county_fips
+"""

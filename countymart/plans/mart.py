@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from countymart.functions import safe_divide, surrogate_key, two_party_share
 from countymart.operators.aggregates import pivot_conditional
+from countymart.operators.asof import asof_match
 from countymart.plans.inputs import DEFAULT_VINTAGE, returns_table, survey_table
 from countymart.plans.staging import (
+    STAGED_DEMOGRAPHIC_VINTAGES_SQL,
     STAGED_DEMOGRAPHICS_SQL,
     STAGED_RETURNS_SQL,
+    stage_demographic_vintages,
     stage_demographics,
     stage_returns,
 )
@@ -71,11 +74,11 @@ def party_votes(staged_returns: DataFrame) -> DataFrame:
     )
 
 
-def build_mart(staged_returns: DataFrame, staged_demographics: DataFrame) -> DataFrame:
-    """The 18-column mart from staged returns and staged demographics."""
-    v = party_votes(staged_returns)
-    c = staged_demographics.select(
+def demographic_ratios(staged_demographics: DataFrame, *extra: str) -> DataFrame:
+    """The mart's survey columns: levels as staged, group counts as fractions of their universe."""
+    return staged_demographics.select(
         "county_fips",
+        *extra,
         F.col("geo_name").alias("census_geo_name"),
         "total_population",
         "median_household_income",
@@ -85,7 +88,10 @@ def build_mart(staged_returns: DataFrame, staged_demographics: DataFrame) -> Dat
         safe_divide("pop_black_nh", "pop_race_universe").alias("pct_black_nh"),
         safe_divide("pop_hispanic", "pop_race_universe").alias("pct_hispanic"),
     )
-    joined = v.join(c, "county_fips", "inner")
+
+
+def mart_rows(joined: DataFrame, *extra: str) -> DataFrame:
+    """Key, votes and share columns of the mart over votes joined to survey columns."""
     return joined.select(
         surrogate_key(["county_fips", "election_year", "office"]).alias(MART_KEY),
         "county_fips",
@@ -105,7 +111,39 @@ def build_mart(staged_returns: DataFrame, staged_demographics: DataFrame) -> Dat
         "pct_white_nh",
         "pct_black_nh",
         "pct_hispanic",
+        *extra,
+    )
+
+
+def build_mart(staged_returns: DataFrame, staged_demographics: DataFrame) -> DataFrame:
+    """The 18-column mart from staged returns and staged demographics."""
+    joined = party_votes(staged_returns).join(demographic_ratios(staged_demographics), "county_fips", "inner")
+    return mart_rows(joined)
+
+
+def build_vintage_matched_mart(staged_returns: DataFrame, staged_vintages: DataFrame) -> DataFrame:
+    """The mart with each election year joined to the newest survey vintage at or before it.
+
+    `staged_vintages` holds every vintage (`stage_demographic_vintages`). A
+    county with no dated survey row is dropped, as in the mart; a county-year
+    older than the county's first vintage is kept with NULL survey columns
+    and a NULL `census_vintage`. The as-of match runs on the pivoted votes
+    (a few rows per county and year, already clustered by county), so the
+    raw lines are read once; an equi-join on (county, vintage) then attaches
+    the survey columns.
+    """
+    votes = asof_match(
+        party_votes(staged_returns),
+        staged_vintages,
+        ["county_fips"],
+        "election_year",
+        "census_vintage",
+        "census_vintage",
+        inner=True,
     )
+    survey = demographic_ratios(staged_vintages, "census_vintage")
+    joined = votes.join(survey, ["county_fips", "census_vintage"], "left")
+    return mart_rows(joined, "census_vintage")
 
 
 def mart_from_tables(raw_returns: DataFrame, survey: DataFrame, vintage: int = DEFAULT_VINTAGE) -> DataFrame:
@@ -117,6 +155,12 @@ def two_party_demographics_mart(spark: SparkSession, folder: str) -> DataFrame:
     return mart_from_tables(returns_table(spark, folder), survey_table(spark, folder))
 
 
+def vintage_matched_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart with every election year joined to the survey vintage in force at the time."""
+    staged = stage_returns(returns_table(spark, folder))
+    return build_vintage_matched_mart(staged, stage_demographic_vintages(survey_table(spark, folder)))
+
+
 # The same results stated as DuckDB SQL over the landed tables, for tests ----
 
 MART_SQL = f"""
@@ -141,3 +185,38 @@ SELECT v.county_fips || '-' || CAST(v.election_year AS VARCHAR) || '-' || v.offi
        CAST(c.pop_hispanic AS DOUBLE) / NULLIF(c.pop_race_universe, 0) AS pct_hispanic
 FROM v JOIN c ON v.county_fips = c.county_fips
 """
+
+# Democratic and Republican votes per county-year-office-state over staged rows `s`.
+PARTY_VOTES_SQL = """
+    SELECT county_fips, election_year, office, state_po, min(county_name) AS county_name,
+           CAST(sum(CASE WHEN party = 'DEMOCRAT' THEN candidate_votes ELSE 0 END) AS BIGINT) AS dem_votes,
+           CAST(sum(CASE WHEN party = 'REPUBLICAN' THEN candidate_votes ELSE 0 END) AS BIGINT) AS rep_votes
+    FROM s
+    GROUP BY county_fips, election_year, office, state_po
+"""
+
+# Every vintage is staged; DuckDB's ASOF JOIN picks the newest at or before each year.
+VINTAGE_MATCHED_MART_SQL = f"""
+WITH s AS ({STAGED_RETURNS_SQL}),
+d AS ({STAGED_DEMOGRAPHIC_VINTAGES_SQL}),
+v AS ({PARTY_VOTES_SQL}),
+dv AS (SELECT DISTINCT county_fips, census_vintage FROM d WHERE census_vintage IS NOT NULL),
+k AS (SELECT DISTINCT county_fips, election_year FROM v WHERE county_fips IN (SELECT county_fips FROM dv)),
+m AS (
+    SELECT k.county_fips, k.election_year, dv.census_vintage
+    FROM k ASOF LEFT JOIN dv ON k.county_fips = dv.county_fips AND k.election_year >= dv.census_vintage
+)
+SELECT v.county_fips || '-' || CAST(v.election_year AS VARCHAR) || '-' || v.office AS county_year_office_key,
+       v.county_fips, v.election_year, v.office, v.state_po, v.county_name,
+       v.dem_votes, v.rep_votes,
+       v.dem_votes + v.rep_votes AS two_party_votes,
+       CAST(v.dem_votes AS DOUBLE) / NULLIF(v.dem_votes + v.rep_votes, 0) AS dem_two_party_share,
+       d.geo_name AS census_geo_name, d.total_population, d.median_household_income, d.median_age,
+       CAST(d.pop_bachelors_plus AS DOUBLE) / NULLIF(d.pop_25_plus, 0) AS pct_bachelors_plus,
+       CAST(d.pop_white_nh AS DOUBLE) / NULLIF(d.pop_race_universe, 0) AS pct_white_nh,
+       CAST(d.pop_black_nh AS DOUBLE) / NULLIF(d.pop_race_universe, 0) AS pct_black_nh,
+       CAST(d.pop_hispanic AS DOUBLE) / NULLIF(d.pop_race_universe, 0) AS pct_hispanic,
+       m.census_vintage
+FROM v JOIN m ON v.county_fips = m.county_fips AND v.election_year = m.election_year
+LEFT JOIN d ON d.county_fips = m.county_fips AND d.census_vintage = m.census_vintage
+"""

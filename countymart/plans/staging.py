@@ -128,11 +128,19 @@ def stage_demographics(survey: DataFrame, vintage: int | None = DEFAULT_VINTAGE)
     rows = survey
     if vintage is not None and "vintage" in survey.columns:
         rows = survey.where(F.col("vintage") == F.lit(vintage))
+    return rows.select(*_typed_demographics())
 
+
+def stage_demographic_vintages(survey: DataFrame) -> DataFrame:
+    """Typed demographics of every vintage, each row tagged with its `census_vintage`."""
+    return survey.select(*_typed_demographics(), F.col("vintage").cast("long").alias("census_vintage"))
+
+
+def _typed_demographics() -> list:
     def long_(c: str):
         return F.col(c).cast("long")
 
-    return rows.select(
+    return [
         composite_code(("state", 2), ("county", 3)).alias("county_fips"),
         F.col("name").alias("geo_name"),
         null_negative(long_("b01003_001e")).alias("total_population"),
@@ -144,7 +152,7 @@ def stage_demographics(survey: DataFrame, vintage: int | None = DEFAULT_VINTAGE)
         long_("b03002_003e").alias("pop_white_nh"),
         long_("b03002_004e").alias("pop_black_nh"),
         long_("b03002_012e").alias("pop_hispanic"),
-    )
+    ]
 
 
 RAW_RETURNS_VIEW = "raw_county_returns"
@@ -206,8 +214,7 @@ WHERE office = 'US PRESIDENT' AND party IN ('DEMOCRAT', 'REPUBLICAN')
 GROUP BY election_year, office, county_fips, state_po, party
 """
 
-STAGED_DEMOGRAPHICS_SQL = """
-SELECT lpad(CAST(state AS VARCHAR), 2, '0') || lpad(CAST(county AS VARCHAR), 3, '0') AS county_fips,
+_DEMOGRAPHIC_COLUMNS_SQL = """lpad(CAST(state AS VARCHAR), 2, '0') || lpad(CAST(county AS VARCHAR), 3, '0') AS county_fips,
        name AS geo_name,
        CASE WHEN b01003_001e < 0 THEN NULL ELSE CAST(b01003_001e AS BIGINT) END AS total_population,
        CASE WHEN b19013_001e < 0 THEN NULL ELSE CAST(b19013_001e AS BIGINT) END AS median_household_income,
@@ -218,7 +225,16 @@ SELECT lpad(CAST(state AS VARCHAR), 2, '0') || lpad(CAST(county AS VARCHAR), 3,
        CAST(b03002_001e AS BIGINT) AS pop_race_universe,
        CAST(b03002_003e AS BIGINT) AS pop_white_nh,
        CAST(b03002_004e AS BIGINT) AS pop_black_nh,
-       CAST(b03002_012e AS BIGINT) AS pop_hispanic
+       CAST(b03002_012e AS BIGINT) AS pop_hispanic"""
+
+STAGED_DEMOGRAPHICS_SQL = f"""
+SELECT {_DEMOGRAPHIC_COLUMNS_SQL}
 FROM acs_county
 WHERE vintage = 2023
 """
+
+STAGED_DEMOGRAPHIC_VINTAGES_SQL = f"""
+SELECT {_DEMOGRAPHIC_COLUMNS_SQL},
+       CAST(vintage AS BIGINT) AS census_vintage
+FROM acs_county
+"""

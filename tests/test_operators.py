@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from countymart.functions import composite_code, normalize_label, surrogate_key, trim_text, zero_pad_code
+from countymart.operators.asof import asof_match
 from countymart.operators.merge import merge_upsert, sync_schema
 from countymart.operators.ranking import exact_ntile, ranked
 from countymart.operators.stats import correlation, least_squares
@@ -138,3 +139,31 @@ def test_correlation_nulls_degenerate_groups(spark):
     assert got[2] == (1, None) and got[3] == (2, None)
     pdf = pd.DataFrame(rows[:5], columns=["g", "x", "y"])
     assert got[1][1] == pytest.approx(pdf.x.corr(pdf.y))
+
+
+def test_asof_match_against_brute_force(spark):
+    rng = random.Random(11)
+    left = [(k, rng.choice([None, *range(1998, 2026, 2)]), i) for i, k in enumerate(rng.choice("abcde") for _ in range(300))]
+    left += [(None, 2020, 1000)]
+    # Key "e" has no right rows; ties (equal times) must match; NULL times never match.
+    right = [(k, rng.choice([None, *range(2000, 2024, 3)])) for k in rng.choices("abcd", k=40)]
+    right += [("a", 2010), ("a", 2010), (None, 2000)]
+    ldf = spark.createDataFrame(left, "k string, t int, id int")
+    rdf = spark.createDataFrame(right, "k string, v long")
+
+    def brute(inner: bool) -> dict:
+        out = {}
+        for k, t, i in left:
+            times = [v for rk, v in right if rk == k and k is not None and v is not None]
+            if inner and not times:
+                continue
+            before = [v for v in times if t is not None and v <= t]
+            out[i] = max(before) if before else None
+        return out
+
+    for inner in (False, True):
+        got = asof_match(ldf, rdf, ["k"], "t", "v", "v", inner=inner)
+        assert got.columns == ["k", "t", "id", "v"]
+        rows = got.collect()
+        assert len(rows) == len({r["id"] for r in rows})
+        assert {r["id"]: r["v"] for r in rows} == brute(inner)
