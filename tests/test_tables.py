@@ -201,3 +201,33 @@ def test_end_to_end_report_and_rerun(spark, tmp_path):
     assert sorted(r["county_fips"] for r in audit.collect()) == ["09001", "09001"]
     bad = build_end_to_end(spark, returns_df(spark), survey_df(spark, survey_rows() * 2), str(tmp_path / "wh2"))
     assert bad.count() == 7
+
+
+def test_vintage_upsert_equals_merging_one_vintage_at_a_time(spark, tmp_path):
+    from countymart.plans.survey import SURVEY_COLUMNS, upsert_vintages
+    from tests.fixtures import SURVEY_DDL
+
+    def row(state, county, vintage, pop):
+        return (f"Made-up County {state}-{county}", pop, 1, 1.0, 1, 1, 1, 1, 1, 1, 1, 1, 1, state, county, vintage)
+
+    rows = [
+        row(1, 1, 2019, 10), row(1, 1, 2021, 11), row(1, 1, 2021, 11),  # exact repeat in the newest vintage
+        row(1, 2, 2019, 20),
+        row(2, 5, 2020, 30), row(2, 5, 2022, 31), row(2, 5, 2022, 32),  # two different rows, same key and vintage
+        row(None, 7, 2019, 40), row(None, 7, 2020, 41),  # NULL keys never match a key
+        row(3, 3, None, 50),  # a row without a vintage is never merged
+    ]
+    existing = [row(9, 9, 2018, 90), row(1, 2, 2018, 19)]
+    survey = spark.createDataFrame(rows, SURVEY_DDL)
+    table = ManagedTable(spark, str(tmp_path / "current"))
+    table.replace(spark.createDataFrame(existing, SURVEY_DDL))
+
+    state = [tuple(r) for r in existing]
+    for v in sorted({r[-1] for r in rows if r[-1] is not None}):
+        batch = sorted(set(r for r in rows if r[-1] == v), key=repr)
+        keys = {(r[-3], r[-2]) for r in batch}
+        state = [r for r in state if (r[-3], r[-2]) not in keys or None in (r[-3], r[-2])] + batch
+
+    got = upsert_vintages(spark, survey, table)
+    assert got.columns == SURVEY_COLUMNS
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(state, key=repr)
