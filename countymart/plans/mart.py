@@ -90,7 +90,7 @@ def demographic_ratios(staged_demographics: DataFrame, *extra: str) -> DataFrame
     )
 
 
-def mart_rows(joined: DataFrame, *extra: str) -> DataFrame:
+def select_mart_columns(joined: DataFrame, *extra: str) -> DataFrame:
     """Key, votes and share columns of the mart over votes joined to survey columns."""
     return joined.select(
         surrogate_key(["county_fips", "election_year", "office"]).alias(MART_KEY),
@@ -118,7 +118,7 @@ def mart_rows(joined: DataFrame, *extra: str) -> DataFrame:
 def build_mart(staged_returns: DataFrame, staged_demographics: DataFrame) -> DataFrame:
     """The 18-column mart from staged returns and staged demographics."""
     joined = party_votes(staged_returns).join(demographic_ratios(staged_demographics), "county_fips", "inner")
-    return mart_rows(joined)
+    return select_mart_columns(joined)
 
 
 def build_vintage_matched_mart(staged_returns: DataFrame, staged_vintages: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def build_vintage_matched_mart(staged_returns: DataFrame, staged_vintages: DataF
     )
     survey = demographic_ratios(staged_vintages, "census_vintage")
     joined = votes.join(survey, ["county_fips", "census_vintage"], "left")
-    return mart_rows(joined, "census_vintage")
+    return select_mart_columns(joined, "census_vintage")
 
 
 def mart_from_tables(raw_returns: DataFrame, survey: DataFrame, vintage: int = DEFAULT_VINTAGE) -> DataFrame:
