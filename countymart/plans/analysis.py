@@ -18,7 +18,14 @@ from countymart.operators.aggregates import prefer_total_sum
 from countymart.operators.ranking import exact_ntile, ranked
 from countymart.operators.stats import correlation, least_squares
 from countymart.plans.inputs import SQL_WHITESPACE, returns_table, survey_table
-from countymart.plans.mart import MART_SQL, PARTY_VOTES_SQL, party_votes, two_party_demographics_mart
+from countymart.plans.mart import (
+    MART_SQL,
+    PARTY_VOTES_SQL,
+    VINTAGE_MATCHED_MART_SQL,
+    party_votes,
+    two_party_demographics_mart,
+    vintage_matched_mart,
+)
 from countymart.plans.staging import (
     STAGED_DEMOGRAPHICS_SQL,
     STAGED_RETURNS_SQL,
@@ -65,6 +72,12 @@ def quintile_trend(spark: SparkSession, folder: str) -> DataFrame:
     return quintile_gap(two_party_demographics_mart(spark, folder))
 
 
+def vintage_quintile_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The quintile gap per year with each year's counties ranked on the survey vintage in
+    force at that election; years older than every vintage have no degree share and drop out."""
+    return quintile_gap(vintage_matched_mart(spark, folder))
+
+
 def approx_quintile_means(mart: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quintiles from approximate cut points per year, then per-quintile means.
 
@@ -324,7 +337,8 @@ SELECT CAST(quintile AS INTEGER) AS quintile, count(*) AS counties,
 FROM q GROUP BY quintile
 """
 
-QUINTILE_TREND_SQL = f"""{_M},
+def _quintile_trend_sql(mart_sql: str) -> str:
+    return f"""WITH m AS ({mart_sql}),
 q AS (
     SELECT *, ntile(5) OVER (PARTITION BY election_year ORDER BY pct_bachelors_plus, county_fips, state_po) AS quintile
     FROM m WHERE pct_bachelors_plus IS NOT NULL
@@ -337,6 +351,11 @@ q AS (
 SELECT election_year, bottom_share, top_share, top_share - bottom_share AS gap FROM g
 """
 
+
+QUINTILE_TREND_SQL = _quintile_trend_sql(MART_SQL)
+
+VINTAGE_QUINTILE_TREND_SQL = _quintile_trend_sql(VINTAGE_MATCHED_MART_SQL)
+
 COUNTY_SWING_SQL = f"""{_M},
 d AS (SELECT DISTINCT county_fips, state_po, office, election_year, dem_two_party_share FROM m)
 SELECT a.county_fips, a.state_po, a.election_year, a.dem_two_party_share,
