@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from countymart.plans.incremental import full_rebuild, mart_target, refresh_incremental, stage_incremental
-from countymart.plans.pipeline import Warehouse, build_end_to_end, gated_publish, load_returns_snapshot
+from countymart.plans.pipeline import (
+    Warehouse,
+    build_and_record,
+    build_end_to_end,
+    check_trend,
+    gated_publish,
+    load_returns_snapshot,
+)
 from countymart.sources.files import latest_matching_file
 from countymart.sources.tables import ManagedTable
 from tests.fixtures import edit, returns_df, returns_rows, survey_df, survey_rows
@@ -203,6 +210,40 @@ def test_end_to_end_report_and_rerun(spark, tmp_path):
     assert bad.count() == 7
 
 
+def test_check_history_trend_matches_brute_force(spark, tmp_path):
+    wh = str(tmp_path / "wh")
+    good = rows_of(build_and_record(spark, returns_df(spark), survey_df(spark), wh), "stage", "check_name", "failures", "status")
+    time.sleep(0.01)
+    bad = rows_of(
+        build_and_record(spark, returns_df(spark), survey_df(spark, survey_rows() * 2), wh),
+        "stage",
+        "check_name",
+        "failures",
+        "status",
+    )
+    history = Warehouse(spark, wh).check_history.read()
+    hist = history.collect()
+    assert len(hist) == len(good) + len(bad) == 20
+    assert len({r["run_id"] for r in hist}) == 2
+    trend = {(r["stage"], r["check_name"]): r for r in check_trend(history).collect()}
+    by_check = {}
+    for r in sorted(hist, key=lambda r: (r["run_at"], r["run_id"])):
+        by_check.setdefault((r["stage"], r["check_name"]), []).append(r)
+    assert set(trend) == set(by_check)
+    for key, runs in by_check.items():
+        t = trend[key]
+        assert t["runs"] == len(runs)
+        for s in ("error", "warn", "pass"):
+            assert t[f"{s}_runs"] == sum(1 for r in runs if r["status"] == s)
+        assert t["latest_status"] == runs[-1]["status"]
+        assert t["latest_failures"] == runs[-1]["failures"]
+        prev = runs[-2]["failures"] if len(runs) > 1 else None
+        assert t["previous_failures"] == prev
+        assert t["failures_change"] == (None if prev is None else runs[-1]["failures"] - prev)
+    # The mart checks ran only in the first load: one run and no previous figure.
+    assert all(trend[k]["runs"] == 1 and trend[k]["previous_failures"] is None for k in trend if k[0] == "mart")
+
+
 def test_vintage_upsert_equals_merging_one_vintage_at_a_time(spark, tmp_path):
     from countymart.plans.survey import SURVEY_COLUMNS, upsert_vintages
     from tests.fixtures import SURVEY_DDL
