@@ -26,6 +26,9 @@ BANDS, BAND_SIZE = 55, 4
 # Shingles that one task searches at once; larger groups are cut into parts, and each pair of parts is searched.
 TASK_SHINGLES = 4_000_000
 
+# What finding one candidate in a sorted list costs, in steps of merging.
+PROBE_COST = 50
+
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 _STEPS = np.random.default_rng(11).integers(0, 2**31, (BANDS * BAND_SIZE, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -91,17 +94,17 @@ def linked(sets: Sequence[np.ndarray], percent: int = 75) -> np.ndarray:
 
     Sets are taken by size. For each, the sets before it with enough common shingles are
     searched: the shortest inverted lists are merged, as a partner must stand in one of
-    them, and the remaining long lists are only probed for the candidates so found.
+    them, and the long lists are probed for the candidates so found.
     Candidates already connected with the set can't change the result and are passed over.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order], np.int64)
     count = len(sets)
     _, shingles = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    holders = np.repeat(np.arange(count), sizes)
     ends = np.concatenate([[0], np.cumsum(sizes)])
     # All inverted lists in one sorted array of (shingle, holder).
-    lists = np.sort(shingles * count + holders)
+    lists = np.sort(shingles * count + np.repeat(np.arange(count), sizes))
+    holders = lists % count
     bounds = np.concatenate([[0], np.cumsum(np.bincount(shingles))])
     group = np.arange(count)
 
@@ -123,19 +126,17 @@ def linked(sets: Sequence[np.ndarray], percent: int = 75) -> np.ndarray:
         if not len(short):
             continue
         # The first holders of the short lists are probed at once: in a group of near copies one of them links.
-        firsts = np.unique(lists[bounds[short]] % count)[:8]
+        firsts = np.unique(holders[bounds[short]])[:4]
         link(at, firsts[firsts < at], own)
-        found = np.concatenate([lists[bounds[s] : bounds[s + 1]] % count for s in short])
+        found = np.concatenate([holders[bounds[s] : bounds[s + 1]] for s in short])
         found, times = np.unique(found[(found < at) & (group[found] != group[at])], return_counts=True)
         fits = sizes[found] >= needed
         found, times = found[fits], times[fits]
-        best = np.argsort(-times, kind="stable")
-        found, times, step = found[best], times[best], 1
-        while len(found):
-            link(at, found[:step], long, times[:step])
-            found, times = found[step:], times[step:]
-            open_ = group[found] != group[at]
-            found, times, step = found[open_], times[open_], min(4 * step, 256)
+        # A long list is merged as well where that costs less than a probe for each candidate.
+        merged = long[bounds[long + 1] - bounds[long] < PROBE_COST * len(found)]
+        if len(found) and len(merged):
+            times = times + np.bincount(np.concatenate([holders[bounds[s] : bounds[s + 1]] for s in merged]), minlength=count)[found]
+        link(at, found, long[len(merged) :], times)
     result = np.empty(count, np.int64)
     result[order] = order[group]
     return result
