@@ -51,7 +51,7 @@ def repeated_words(found: Column) -> Column:
 
 
 def line_hashes(text: Column) -> Column:
-    """Of every distinct line with a word: the hash of its normal form (lower case, single blanks) and its words in the text."""
+    """Of every line with a word: the hash of its normal form (lower case, single blanks) and its words in the text."""
     lines = F.filter(F.split(F.lower(text), "\n"), lambda line: F.regexp_like(line, F.lit(r"[^ \t-\r]")))
     return F.transform(
         lines,
@@ -84,9 +84,10 @@ def boilerplate_words(
     more than `limit_share` of them. Documents without such lines give no row.
     """
     held = documents.select(
-        F.col(key), F.xxhash64(text).alias("text_hash"), F.xxhash64(host).alias("host"), F.explode(line_hashes(F.col(text))).alias("found")
-    ).select(key, "text_hash", "host", "found.line", "found.words")
-    in_documents = held.groupBy(key, "text_hash", "host", "line").agg(F.max("words").alias("words"), F.count("*").alias("times"))
+        F.col(key), F.xxhash64(text).alias("text_hash"), F.xxhash64(host).alias("host"), F.posexplode(line_hashes(F.col(text))).alias("at", "found")
+    ).select(key, "text_hash", "host", "at", "found.line", "found.words")
+    # Places are told apart, so that a repeated row doesn't count its lines twice.
+    in_documents = held.groupBy(key, "text_hash", "host", "line").agg(F.max("words").alias("words"), F.count_distinct("at").alias("times"))
     sizes = documents.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("documents"))
     shared = (
         in_documents.groupBy("host", "line").agg(F.count("*").alias("holders"))

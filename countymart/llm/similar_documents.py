@@ -170,9 +170,9 @@ def similar_documents(documents: DataFrame, percent: int = 75, key: str = "doc_i
     )
     placed = (
         member.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-        .select(F.col("first").alias(key), "node", F.col("component").alias("near"), F.explode(pairs).alias("pair"))
+        .select(F.col("first").alias(key), "node", F.col("component").alias("near"), "parts", F.explode(pairs).alias("pair"))
     )
-    texts = documents.select(key, text).join(placed, key).select("near", "pair", "node", F.col(text).alias("text"))
+    texts = documents.select(key, text).join(placed, key).select("near", "pair", "parts", "node", F.col(text).alias("text"))
 
     def search(table: pa.Table) -> pa.Table:
         column = table.column("text").combine_chunks()
@@ -187,10 +187,13 @@ def similar_documents(documents: DataFrame, percent: int = 75, key: str = "doc_i
                 wanted[node] = found
         nodes = np.array(list(wanted), np.int64)
         to = nodes[linked(list(wanted.values()), percent)] if len(nodes) > 1 else nodes
-        return pa.table({"a": nodes[to != nodes], "b": to[to != nodes]})
+        return pa.table({"node": nodes, "component": to, "parts": np.full(len(nodes), table["parts"][0].as_py(), np.int32)})
 
-    links = texts.groupBy("near", "pair").applyInArrow(search, "a long, b long")
-    found = components(links)
+    searched = checkpointed(texts.groupBy("near", "pair").applyInArrow(search, "node long, component long, parts int"))
+    found = searched.filter("parts = 1").select("node", "component")
+    if parts.filter("parts > 1").limit(1).count():
+        # What the parts of a cut group found is joined.
+        found = found.unionByName(components(searched.filter("parts > 1").select(F.col("node").alias("a"), F.col("component").alias("b"))))
     smallest = found.join(classes.select("node", "first"), "node")
     smallest = smallest.join(smallest.groupBy("component").agg(F.min("first").alias("least")), "component").select("node", "least")
     named = classes.select("node", "first").join(smallest, "node", "left").select("node", F.coalesce("least", "first").alias("component_id"))
