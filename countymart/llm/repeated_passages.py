@@ -137,8 +137,8 @@ def repeated_windows(documents: DataFrame, width: int = 100, key: str = "doc_id"
 
     Earlier is in a document with a smaller key, or before it in the same one.
     """
-    known = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("key IS NOT NULL")
-    kind = T.StructField("key", known.schema["key"].dataType)
+    known = documents.filter(F.col(key).isNotNull())
+    kind = T.StructField("key", known.schema[key].dataType)
     long = lambda *names: [T.StructField(n, T.LongType()) for n in names]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +151,7 @@ def repeated_windows(documents: DataFrame, width: int = 100, key: str = "doc_id"
             )
 
     order = ["stretch", "phrase", "key", "start"]
-    found = known.mapInArrow(find, T.StructType([*long("stretch", "phrase"), kind, *long("start", "size")]))
+    found = known.select(key, text).mapInArrow(find, T.StructType([*long("stretch", "phrase"), kind, *long("start", "size")]))
     # A full sort deals even a rank that half the corpus shares to many tasks.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = checkpointed(
@@ -159,32 +159,39 @@ def repeated_windows(documents: DataFrame, width: int = 100, key: str = "doc_id"
         .mapInArrow(_ranked, T.StructType([kind, *long("start", "size", "stretch"), T.StructField("again", T.BooleanType())]))
     )
     again, open_ = ranked.filter("again").select("key", "start", "size"), ranked.filter("NOT again").drop("again")
+    own, marks_type = documents.columns, [*long("start", "size", "stretch"), T.StructField("text", T.BinaryType())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets, editions in _chunks(batches, 1):
+        """The bytes of the marked phrases."""
+        for part, data, offsets, editions in _chunks(batches, own.index(text)):
             view = data.tobytes()
             rows = {n: [] for n in ("at", "start", "size", "stretch", "text")}
-            for at, marks in enumerate(part.column(2).to_pylist()):
+            for at, marks in enumerate(part.column(len(own)).to_pylist()):
                 for mark in marks:
                     if mark["start"] >> _PLACE_BITS << _PLACE_BITS == editions[at]:
                         start = int(offsets[at]) + mark["start"] - int(editions[at])
                         for name, value in (("at", at), *mark.items(), ("text", view[start : start + mark["size"] - 1 + width])):
                             rows[name].append(value)
-            keys = part.column(0).take(pa.array(rows.pop("at"), pa.int64()))
+            keys = part.column(own.index(key)).take(pa.array(rows.pop("at"), pa.int64()))
             values = [pa.array(v, pa.binary() if n == "text" else pa.int64()) for n, v in rows.items()]
             yield pa.RecordBatch.from_arrays([keys, *values], ["key", *rows])
 
-    marks = open_.groupBy("key").agg(F.collect_list(F.struct("start", "size", "stretch")).alias("marks"))
-    texts = known.join(marks, "key").mapInArrow(cut, T.StructType([kind, *long("start", "size", "stretch"), T.StructField("text", T.BinaryType())]))
-    crowded = open_.groupBy("stretch").count().filter(F.col("count") > TASK_PHRASES).select("stretch", F.lit(True).alias("crowded"))
-    texts = checkpointed(texts.join(crowded, "stretch", "left"))
+    def texts(phrases: DataFrame) -> DataFrame:
+        # All columns go along, so that this join and the caller's can share one shuffle of the texts.
+        marks = phrases.groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("start", "size", "stretch")).alias("__marks"))
+        return known.join(marks, F.col(key) == F.col("__key")).drop("__key").mapInArrow(cut, T.StructType([kind, *marks_type]))
+
+    crowded = open_.groupBy("stretch").count().filter(F.col("count") > TASK_PHRASES).select("stretch")
     compared = (
-        texts.filter("crowded IS NULL").repartition(tasks, "stretch").sortWithinPartitions("key", "start")
-        .select("key", "start", "size", "stretch", "text")
+        texts(open_.join(crowded, "stretch", "left_anti").select(*open_.columns)).repartition(tasks, "stretch").sortWithinPartitions("key", "start")
         .mapInArrow(_window_repeats(width), T.StructType([kind, *long("start", "size")]))
     )
-    single = texts.filter("crowded").select("key", "start", F.posexplode(F.transform(F.sequence(F.lit(1), F.col("size").cast("int")), lambda at: F.xxhash64(F.substring("text", at, F.lit(width))))).alias("at", "window"))
-    single = single.select("window", "key", (F.col("start") + F.col("at")).alias("start"))
+    windows = F.transform(F.sequence(F.lit(1), F.col("size").cast("int")), lambda at: F.xxhash64(F.substring("text", at, F.lit(width))))
+    single = (
+        texts(open_.join(crowded, "stretch", "left_semi").select(*open_.columns))
+        .select("key", "start", F.posexplode(windows).alias("at", "window"))
+        .select("window", "key", (F.col("start") + F.col("at")).alias("start"))
+    )
     earliest = single.groupBy("window").agg(F.min(F.struct("key", "start")).alias("first"))
     dealt = single.join(earliest, "window").filter(F.struct("key", "start") > F.col("first")).select("key", "start", F.lit(1).cast("long").alias("size"))
     return again.unionByName(compared).unionByName(dealt)
@@ -203,8 +210,10 @@ def without_repeats(
     key count as documents of their own, in a fixed order. Columns of the new names are replaced.
     """
     own = [c for c in documents.columns if c not in ("kept", "n_removed", "n_spans")]
-    runs = repeated_windows(documents, width, key, text).groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("start", "size")).alias("__runs"))
-    joined = documents.select(*own).join(runs, F.col(key) == F.col("__key"), "left").drop("__key")
+    texts = documents.select(*own)
+    runs = repeated_windows(texts, width, key, text).groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("start", "size")).alias("__runs"))
+    joined = texts.filter(F.col(key).isNotNull()).join(runs, F.col(key) == F.col("__key"), "left").drop("__key")
+    joined = joined.unionByName(texts.filter(F.col(key).isNull()), allowMissingColumns=True)
     at = own.index(text)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
