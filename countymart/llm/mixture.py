@@ -18,7 +18,8 @@ from countymart.session import checkpointed
 # Pieces of each leaf's seeded order. Only the piece in which the budget ends is sorted.
 PIECES = 4096
 
-_OWN = ("__tokens", "__at", "__piece")
+# Up to so many leaves, their limits go to all tasks instead of the texts being shuffled by leaf.
+BROADCAST_LEAVES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -122,7 +123,9 @@ def mixed(
         .groupBy(*marked)
         .agg(F.min("__at").alias("__end"))
     )
-    limits = plan.join(ends, marked, "left")
+    limits = checkpointed(plan.join(ends, marked, "left"))
+    if limits.count() <= BROADCAST_LEAVES:
+        limits = F.broadcast(limits)
     taken = F.col("__full") + ((F.col("__rest") > 0) & (F.col("__end").isNull() | (at(F.col("__full")) < F.col("__end")))).cast("int")
     return (
         documents.drop("epoch").withColumns(leaf).join(limits, marked)

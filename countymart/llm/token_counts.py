@@ -22,7 +22,7 @@ from countymart.llm.rolling import row_chunks, utf8_column
 MARK = "▁"
 
 # Counted stretches that a worker remembers, and the longest of them.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 800_000, 64
 
 
 def whole_pieces(model: bytes) -> frozenset[str]:

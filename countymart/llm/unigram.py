@@ -26,7 +26,7 @@ from countymart.llm.rolling import row_chunks, utf8_column
 UNKNOWN_PENALTY = 10.0
 
 # Encoded words that a worker remembers, and the longest of them.
-REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 1_500_000, 64
 
 
 @dataclass(frozen=True)
@@ -108,17 +108,6 @@ class DoubleArrayTrie:
                 return int(fits[0]), lowest
             lowest += 1024
 
-    def prefixes(self, data: bytes, start: int) -> Iterator[tuple[int, int]]:
-        """(end, value) of every string that begins at `start`."""
-        base, check, value, node = self.base, self.check, self.value, 0
-        for at in range(start, len(data)):
-            child = base[node] + data[at] + 1
-            if check[child] != node:
-                return
-            node = child
-            if value[node] >= 0:
-                yield at + 1, value[node]
-
 
 class Encoder(dict):
     """Ids, packed as 32-bit numbers, by stretch of text; a stretch not yet known is searched."""
@@ -135,25 +124,34 @@ class Encoder(dict):
     def best(self, stretch: str) -> list[int]:
         """The ids of the best cut; of equal ones, that with the longer last piece."""
         data = stretch.encode()
-        score, back = [0.0] + [-math.inf] * len(data), [(0, -1)] * (len(data) + 1)
-        scores, prefixes = self._scores, self._trie.prefixes
-        for at in range(len(data)):
-            if data[at] & 0xC0 == 0x80:
+        size = len(data)
+        base, check, value, scores = self._trie.base, self._trie.check, self._trie.value, self._scores
+        score, piece, start = [-math.inf] * (size + 1), [-1] * (size + 1), [0] * (size + 1)
+        score[0] = 0.0
+        for at in range(size):
+            here = score[at]
+            if here == -math.inf:  # inside a character, or no cut leads here
                 continue
-            here, first = score[at], data[at]
+            first, node, single = data[at], 0, False
             after = at + (1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4)
-            single = False
-            for end, piece in prefixes(data, at):
-                single |= end == after
-                if here + scores[piece] > score[end]:
-                    score[end], back[end] = here + scores[piece], (at, piece)
+            for end in range(at, size):
+                child = base[node] + data[end] + 1
+                if check[child] != node:
+                    break
+                node = child
+                found = value[node]
+                if found >= 0:
+                    end += 1
+                    single |= end == after
+                    total = here + scores[found]
+                    if total > score[end]:
+                        score[end], piece[end], start[end] = total, found, at
             if not single and here + self._unknown > score[after]:
-                score[after], back[after] = here + self._unknown, (at, -1)
+                score[after], piece[after], start[after] = here + self._unknown, -1, at
         ids, end = [], len(data)
         while end:
-            at, piece = back[end]
-            ids += [piece] if piece >= 0 else [self._byte_ids[b] for b in reversed(data[at:end])]
-            end = at
+            ids += [piece[end]] if piece[end] >= 0 else [self._byte_ids[b] for b in reversed(data[start[end] : end])]
+            end = start[end]
         return ids[::-1]
 
     def __missing__(self, stretch: str) -> bytes:
