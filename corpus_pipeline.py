@@ -15,6 +15,9 @@ from countymart.session import new_run_dir
 # Share of the words that the mixture takes from what it is given.
 MIXTURE_SHARE = 0.8
 
+# Words whose ids a worker keeps; it still holds memory of the stages before.
+ENCODER_WORDS = 400_000
+
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents without a word that is likely toxic."""
@@ -45,7 +48,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document."""
-    return unigram.encoded(documents, unigram.Vocabulary.of_model(jobs.tokenizer_model())).select("doc_id", "lang", "source", "token_ids")
+    return unigram.encoded(documents, unigram.Vocabulary.of_model(jobs.tokenizer_model()), remembered=ENCODER_WORDS).select("doc_id", "lang", "source", "token_ids")
 
 
 STAGES = [

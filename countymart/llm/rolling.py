@@ -16,7 +16,7 @@ _SEEDS = (0x51ED27A3, 0x2C1B3C6D)
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 # Bytes hashed at once: the working arrays take eight bytes for each and stay small.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 
 def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ SLOTS, LEAST_WEIGHT = 2**18, 0.02
 PREFIXES = (4, 5, 6)
 
 # Labelled documents of each class to learn from, and the largest text among them.
-SAMPLE, SAMPLE_BYTES = 2000, 20_000
+SAMPLE, SAMPLE_BYTES = 1500, 20_000
 # Sentences without a toxic word to learn from, besides all those with one.
 CLEAN_SENTENCES = 20_000
 

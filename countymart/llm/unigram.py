@@ -25,7 +25,7 @@ from countymart.llm.rolling import row_chunks, utf8_column
 # How far a character without a piece scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-# Encoded words that a worker remembers, and the longest of them.
+# Encoded words that a worker remembers (about 220 bytes each), and the longest of them.
 REMEMBERED, REMEMBERED_LENGTH = 1_500_000, 64
 
 
@@ -112,8 +112,9 @@ class DoubleArrayTrie:
 class Encoder(dict):
     """Ids, packed as 32-bit numbers, by stretch of text; a stretch not yet known is searched."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED):
         super().__init__()
+        self._limit = remembered
         scored = [(p, i) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)) if s is not None and p]
         crossing = any(b" " in p.lstrip(b" ") or (b"\n" in p and p != b"\n") for p, _ in scored)
         # Pieces that cross blanks or line ends would tie stretches together: then a text is searched whole.
@@ -156,7 +157,7 @@ class Encoder(dict):
 
     def __missing__(self, stretch: str) -> bytes:
         packed = np.array(self.best(stretch), np.int32).tobytes()
-        if len(stretch) <= REMEMBERED_LENGTH and len(self) < REMEMBERED:
+        if len(stretch) <= REMEMBERED_LENGTH and len(self) < self._limit:
             self[stretch] = packed
         return packed
 
@@ -165,18 +166,23 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary) -> Encoder:
+def _encoder(vocabulary: Vocabulary, remembered: int) -> Encoder:
     """One for each worker process, so that later tasks find what earlier ones have encoded."""
-    return Encoder(vocabulary)
+    return Encoder(vocabulary, remembered)
 
 
-def encoded(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """`documents` with the ids of each text in `out` (replaced if there). A NULL or empty text has no ids."""
+def encoded(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "token_ids", remembered: int = REMEMBERED
+) -> DataFrame:
+    """`documents` with the ids of each text in `out` (replaced if there). A NULL or empty text has no ids.
+
+    Each worker keeps the ids of up to `remembered` words; fewer take less memory and more time.
+    """
     kept = [c for c in documents.columns if c != out]
     at = kept.index(text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        encoder = _encoder(vocabulary, remembered)
         for batch in batches:
             _, offsets = utf8_column(batch.column(at))
             for first, last in row_chunks(offsets):
