@@ -1,10 +1,9 @@
-"""Per-group least squares from one pass of sufficient statistics.
+"""Per-group least squares from one pass of central moments.
 
-The fit needs only n, the sums of each regressor and of the response, and
-the sums of their pairwise products. Those are one hash aggregate per group
-(map-side partial sums, so no group is ever gathered in one task); the small
-per-group systems are then solved with numpy inside `mapInPandas`, one row
-per group, without leaving Spark.
+The fit needs only the number of rows, the means and the covariances. Those are
+one hash aggregate per group (map-side partial moments, so no group is ever
+gathered in one task); the small per-group systems are then solved with numpy
+inside `mapInPandas`, one row per group, without leaving Spark.
 """
 
 from __future__ import annotations
@@ -35,7 +34,8 @@ def least_squares(
     Returns `by`, n, intercept, one coefficient per name in `coef_names` and
     r_squared. Every coefficient and r_squared is NULL when n < `min_rows`
     (default: number of coefficients + 1) or the regressors with the
-    constant are linearly dependent.
+    constant are linearly dependent. Dependence is judged on correlations, so
+    neither units nor single huge values matter.
     """
     xs = list(xs)
     p = len(xs)
@@ -43,14 +43,13 @@ def least_squares(
     complete = F.lit(True)
     for c in [y, *xs]:
         complete = complete & F.col(c).isNotNull()
-    rows = df.where(complete).select(*by, *[F.col(c).cast("double").alias(c) for c in [y, *xs]])
+    value = {c: F.when(complete, F.col(c).cast("double")) for c in [y, *xs]}
     vars_ = [*xs, y]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(c).alias(_s(c)) for c in vars_]
+    aggs = [F.count_if(complete).cast("long").alias("n")]
+    aggs += [F.avg(value[c]).alias(_s(c)) for c in vars_]
     for i, a in enumerate(vars_):
-        for b in vars_[i:]:
-            aggs.append(F.sum(F.col(a) * F.col(b)).alias(_s(a, b)))
-    sums = df.select(*by).distinct().join(rows.groupBy(*by).agg(*aggs), list(by), "left")
+        aggs += [F.covar_pop(value[a], value[b]).alias(_s(a, b)) for b in vars_[i:]]
+    sums = df.groupBy(*by).agg(*aggs)
 
     by_fields = [sums.schema[c] for c in by]
     out_schema = T.StructType(
@@ -78,23 +77,18 @@ def least_squares(
                 res["n"] = n
                 fit = None
                 if n >= min_rows and n > 0:
-                    sx = np.array([rec[c] for c in sx_cols], dtype=float)
-                    sxx = np.array([[rec[c] for c in row] for row in sxx_cols], dtype=float).reshape(p, p)
-                    sxy = np.array([rec[c] for c in sxy_cols], dtype=float)
-                    sy, syy = float(rec[sy_col]), float(rec[syy_col])
-                    mx, my = sx / n, sy / n
-                    cxx = sxx - n * np.outer(mx, mx)
-                    cxy = sxy - n * mx * my
-                    cyy = syy - n * my * my
+                    mx = np.array([rec[c] for c in sx_cols], dtype=float)
+                    cxx = np.array([[rec[c] for c in row] for row in sxx_cols], dtype=float).reshape(p, p)
+                    cxy = np.array([rec[c] for c in sxy_cols], dtype=float)
+                    my, cyy = float(rec[sy_col]), float(rec[syy_col])
                     if p == 0:
                         fit = (my, None if cyy <= 0 else 0.0)
-                    else:
-                        sv = np.linalg.svd(cxx, compute_uv=False)
-                        scale = max(float(np.max(np.abs(cxx))), 1e-300)
-                        if sv.min() > 1e-10 * scale:
-                            b = np.linalg.solve(cxx, cxy)
-                            rss = cyy - float(b @ cxy)
-                            r2 = None if cyy <= 0 else 1.0 - rss / cyy
+                    elif np.diag(cxx).min() > 0:
+                        scale = np.sqrt(np.diag(cxx))
+                        related = cxx / np.outer(scale, scale)
+                        if np.linalg.svd(related, compute_uv=False).min() > 1e-10:
+                            b = np.linalg.solve(related, cxy / scale) / scale
+                            r2 = None if cyy <= 0 else float(b @ cxy) / cyy
                             fit = (my - float(b @ mx), *b.tolist(), r2)
                 for c, v in zip(out_names, fit or [None] * len(out_names)):
                     res[c] = v

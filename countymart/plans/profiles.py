@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from countymart.functions import composite_code, normalize_label, trim_text, zero_pad_code
 from countymart.operators.aggregates import (
     conditional_sum,
-    greatest_value_rows,
-    least_value_rows,
     pivot_conditional,
     prefer_total_sum,
 )
@@ -265,15 +263,12 @@ SNAPSHOT_LINE = ["year", "state_po", "county_fips", "office", "candidate", "part
 
 def compare_snapshots(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Per year: lines in the oldest and newest snapshot and those unmatched (as multisets)."""
-    old = least_value_rows(raw, file_col).select(*SNAPSHOT_LINE, F.lit(0).alias("side"))
-    new = greatest_value_rows(raw, file_col).select(*SNAPSHOT_LINE, F.lit(1).alias("side"))
+    ends = raw.agg(F.min(file_col), F.max(file_col)).first()
+    old, new = (F.col(file_col).eqNullSafe(F.lit(name)) for name in ends)
     per_line = (
-        old.unionByName(new)
+        raw.where(old | new)
         .groupBy(*SNAPSHOT_LINE)
-        .agg(
-            F.count_if(F.col("side") == 0).cast("long").alias("n_old"),
-            F.count_if(F.col("side") == 1).cast("long").alias("n_new"),
-        )
+        .agg(F.count_if(old).cast("long").alias("n_old"), F.count_if(new).cast("long").alias("n_new"))
     )
     zero = F.lit(0).cast("long")
     out = per_line.groupBy("year").agg(

@@ -87,7 +87,9 @@ class ManagedTable:
                 .load(f"{self.path}/_log")
             )
             newest = listing.agg(F.max("path").alias("path")).first()["path"]
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if newest is None:
             return None

@@ -131,6 +131,19 @@ def test_least_squares_matches_numpy(spark):
     assert got[4]["n"] == 10 and got[4]["b1"] is None
 
 
+def test_least_squares_keeps_a_fit_with_one_huge_value(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    x = np.column_stack([rng.random(51), rng.random(51)])
+    x[50, 0] = 1e7
+    y = 0.3 + x @ [0.5, -0.2] + 0.01 * rng.standard_normal(51)
+    df = spark.createDataFrame([(1, *map(float, r)) for r in np.column_stack([y, x])], "g int, y double, x1 double, x2 double")
+    got = least_squares(df, ["g"], "y", ["x1", "x2"], ["b1", "b2"]).first()
+    coef, *_ = np.linalg.lstsq(np.column_stack([np.ones(51), x]), y, rcond=None)
+    assert [got["intercept"], got["b1"], got["b2"]] == pytest.approx(coef.tolist(), rel=1e-6)
+
+
 def test_correlation_nulls_degenerate_groups(spark):
     rows = [(1, float(i), 2.0 * i + 1) for i in range(5)] + [(2, 1.0, 1.0), (3, 1.0, 2.0), (3, 1.0, 3.0)]
     df = spark.createDataFrame(rows, "g int, x double, y double")
