@@ -22,6 +22,7 @@ from countymart.plans.mart import (
     MART_SQL,
     PARTY_VOTES_SQL,
     VINTAGE_MATCHED_MART_SQL,
+    build_mart,
     party_votes,
     two_party_demographics_mart,
     vintage_matched_mart,
@@ -33,6 +34,7 @@ from countymart.plans.staging import (
     stage_demographics,
     stage_returns,
 )
+from countymart.session import checkpointed
 
 QUINTILE_ORDER = ["pct_bachelors_plus", "county_fips", "state_po"]
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -261,6 +263,66 @@ def share_regression(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def predicted_shares(mart: DataFrame, z: float = 2.0) -> DataFrame:
+    """Each county's share beside the fitted value of its year's regression.
+
+    `spread` is the year's residual standard error; `unusual` marks residuals above `z` times
+    that. Years without a fit have no rows. `mart` is read twice, so pass a saved one.
+    """
+    fit = least_squares(mart, ["election_year"], "dem_two_party_share", REGRESSORS, COEFFICIENTS, min_rows=6)
+    complete = mart.dropna(subset=["dem_two_party_share", *REGRESSORS])
+    fitted = F.col("intercept")
+    for name, weight in zip(REGRESSORS, COEFFICIENTS, strict=True):
+        fitted = fitted + F.col(name) * F.col(weight)
+    rows = complete.join(fit.where("intercept IS NOT NULL"), "election_year").select(
+        "election_year", "county_fips", "state_po", "dem_two_party_share", fitted.alias("predicted_share")
+    )
+    residual = F.col("dem_two_party_share") - F.col("predicted_share")
+    spread = rows.groupBy("election_year").agg(
+        F.sqrt(F.sum(residual * residual) / (F.count("*") - len(REGRESSORS) - 1)).alias("spread")
+    )
+    return rows.distinct().join(spread, "election_year").withColumn("unusual", F.abs(residual) > z * F.col("spread"))
+
+
+def share_vs_prediction(spark: SparkSession, folder: str, z: float = 2.0) -> DataFrame:
+    return predicted_shares(checkpointed(two_party_demographics_mart(spark, folder)), z)
+
+
+def shift_and_swing(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Mean swing of the counties by quintile of their change in degree share between two marts.
+
+    Each mart holds one election. Counties without both measures in both are left out.
+    """
+    measures = ["pct_bachelors_plus", "dem_two_party_share"]
+    old, new = (m.distinct().dropna(subset=measures).select("county_fips", "state_po", *measures) for m in (before, after))
+    pairs = new.alias("new").join(old.alias("old"), ["county_fips", "state_po"]).select(
+        F.lit(1).alias("all"),
+        "county_fips",
+        "state_po",
+        F.expr("new.pct_bachelors_plus - old.pct_bachelors_plus").alias("education_change"),
+        F.expr("new.dem_two_party_share - old.dem_two_party_share").alias("swing"),
+    )
+    order = [F.col(c).asc() for c in ("education_change", "county_fips", "state_po")]
+    return exact_ntile(pairs, ["all"], order, 5, out="quintile").groupBy("quintile").agg(
+        F.count("*").alias("counties"),
+        F.avg("education_change").alias("mean_education_change"),
+        F.avg("swing").alias("mean_swing"),
+    )
+
+
+def education_shift_swing(
+    spark: SparkSession, folder: str, before: tuple[int, int] = (2020, 2020), after: tuple[int, int] = (2024, 2023)
+) -> DataFrame:
+    """Did counties that became more educated also move? `before` and `after` are (election, survey vintage)."""
+    staged, survey = stage_returns(returns_table(spark, folder)), survey_table(spark, folder)
+    return shift_and_swing(
+        *[
+            build_mart(staged.where(F.col("election_year") == year), stage_demographics(survey, vintage))
+            for year, vintage in (before, after)
+        ]
+    )
+
+
 def approx_distinct_codes(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct county codes per year (HyperLogLog++, 1% standard error)."""
     raw = returns_table(spark, folder)
@@ -453,3 +515,19 @@ SELECT t.county_fips, t.state_po, t.office, t.election_year, t.two_party_votes,
          - CAST(t.prev_two_party_votes AS DOUBLE) / NULLIF(c.pop_25_plus, 0) AS change_per_adult
 FROM t JOIN c ON t.county_fips = c.county_fips
 """
+
+EDUCATION_SHIFT_SQL = f"""
+WITH new AS (SELECT DISTINCT * FROM ({MART_SQL}) WHERE election_year = 2024),
+old AS (SELECT DISTINCT * FROM ({MART_SQL.replace('vintage = 2023', 'vintage = 2020')}) WHERE election_year = 2020),
+p AS (
+    SELECT county_fips, state_po, new.pct_bachelors_plus - old.pct_bachelors_plus AS education_change,
+           new.dem_two_party_share - old.dem_two_party_share AS swing
+    FROM new JOIN old USING (county_fips, state_po)
+), q AS (
+    SELECT *, ntile(5) OVER (ORDER BY education_change, county_fips, state_po) AS quintile
+    FROM p WHERE education_change IS NOT NULL AND swing IS NOT NULL
+)
+SELECT CAST(quintile AS INTEGER) AS quintile, count(*) AS counties, avg(education_change) AS mean_education_change,
+       avg(swing) AS mean_swing
+FROM q GROUP BY quintile
+"""

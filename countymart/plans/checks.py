@@ -21,14 +21,17 @@ from countymart.operators.quality import (
     union_all,
     unique_failures,
 )
+from countymart.plans.incremental import INCREMENTAL_MERGE_SQL, mart_incremental_merge
 from countymart.plans.inputs import DEFAULT_VINTAGE, SQL_WHITESPACE, returns_table, survey_table
 from countymart.plans.mart import MART_SQL, build_mart
 from countymart.functions import trim_text
 from countymart.plans.staging import (
+    STAGED_DEMOGRAPHIC_VINTAGES_SQL,
     STAGED_DEMOGRAPHICS_SQL,
     STAGED_RETURNS_SQL,
     TWO_PARTIES,
     clean_return_lines,
+    stage_demographic_vintages,
     stage_demographics,
     stage_returns,
 )
@@ -87,9 +90,7 @@ def staging_report(
                 c,
                 {
                     "census_fips_not_null": F.col("county_fips").isNull(),
-                    "census_no_sentinels": (F.col("median_household_income") <= 0)
-                    | (F.col("median_age") <= 0)
-                    | (F.col("total_population") < 0),
+                    "census_no_sentinels": F.expr(IMPOSSIBLE_ESTIMATE),
                 },
             ),
             frame_count("census_fips_unique", unique_failures(c, "county_fips")),
@@ -106,11 +107,19 @@ def share_out_of_range(mart: DataFrame, col: str = "dem_two_party_share") -> Dat
     )
 
 
-def sentinel_failures(staged_demographics: DataFrame) -> DataFrame:
+IMPOSSIBLE_ESTIMATE = "median_household_income <= 0 OR median_age <= 0 OR total_population < 0"
+
+
+def sentinel_failures(staged_vintages: DataFrame) -> DataFrame:
     """Staged survey rows still holding a sentinel-like value (NULL passes)."""
-    return staged_demographics.where(
-        (F.col("median_household_income") <= 0) | (F.col("median_age") <= 0) | (F.col("total_population") < 0)
-    ).select("county_fips", "geo_name", "total_population", "median_household_income", "median_age")
+    return staged_vintages.where(IMPOSSIBLE_ESTIMATE).select(
+        F.col("census_vintage").alias("vintage"),
+        "county_fips",
+        "geo_name",
+        "total_population",
+        "median_household_income",
+        "median_age",
+    )
 
 
 def mart_report(mart: DataFrame) -> DataFrame:
@@ -182,6 +191,52 @@ def orphan_key_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summarize_orphans(orphan_returns_audit(spark, folder))
 
 
+def share_check_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the merged mart that fail the share check, kept older years included."""
+    return share_out_of_range(mart_incremental_merge(spark, folder))
+
+
+def sentinel_check_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned survey rows of every vintage that would fail the sentinel check."""
+    return sentinel_failures(stage_demographic_vintages(survey_table(spark, folder)))
+
+
+def diagnose_orphans(orphans: DataFrame, raw_returns: DataFrame, staged_vintages: DataFrame, vintage: int) -> DataFrame:
+    """Why each orphan code has no row in the survey of `vintage`.
+
+    'retired' if an earlier vintage has the code (`last_vintage`), 'recoded' if a county of the
+    same state goes by one of the code's names now (`same_name_codes`), else 'never_in_survey'.
+    """
+    codes = orphans.select("county_fips").distinct()
+    earlier = staged_vintages.where(F.col("census_vintage") < vintage).groupBy("county_fips").agg(
+        F.max("census_vintage").alias("last_vintage")
+    )
+    state = F.substring("county_fips", 1, 2)
+    names = (
+        clean_return_lines(raw_returns).where("county_name <> ''").join(codes, "county_fips", "left_semi")
+        .select("county_fips", state.alias("state"), F.upper("county_name").alias("name")).distinct()
+    )
+    places = staged_vintages.where(F.col("census_vintage") == vintage).select(
+        F.col("county_fips").alias("now"), state.alias("state"), F.upper(trim_text("geo_name")).alias("place")
+    )
+    renamed = names.join(places, "state").where(F.col("place").startswith(F.col("name"))).groupBy("county_fips").agg(
+        F.array_sort(F.collect_set("now")).alias("same_name_codes")
+    )
+    found = F.coalesce("same_name_codes", F.array().cast("array<string>"))
+    return codes.join(earlier, "county_fips", "left").join(renamed, "county_fips", "left").select(
+        "county_fips",
+        "last_vintage",
+        found.alias("same_name_codes"),
+        F.when(F.col("last_vintage").isNotNull(), "retired").when(F.size(found) > 0, "recoded")
+        .otherwise("never_in_survey").alias("diagnosis"),
+    )
+
+
+def orphan_code_diagnosis(spark: SparkSession, folder: str, vintage: int = DEFAULT_VINTAGE) -> DataFrame:
+    vintages = stage_demographic_vintages(survey_table(spark, folder))
+    return diagnose_orphans(orphan_returns_audit(spark, folder), returns_table(spark, folder), vintages, vintage)
+
+
 def mart_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     s, c = _staged(spark, folder)
     return mart_report(checkpointed(build_mart(s, c)))
@@ -438,3 +493,36 @@ SELECT variant, orphan_rows, orphan_codes,
        CASE WHEN orphan_rows > 1000 THEN 'error' WHEN orphan_rows > 0 THEN 'warn' ELSE 'pass' END AS status
 FROM g
 """
+
+SHARE_FAILURES_SQL = f"""
+SELECT county_year_office_key, dem_votes, rep_votes, two_party_votes, dem_two_party_share
+FROM ({INCREMENTAL_MERGE_SQL})
+WHERE dem_two_party_share IS NULL OR dem_two_party_share NOT BETWEEN 0 AND 1
+"""
+
+SENTINEL_FAILURES_SQL = f"""
+SELECT census_vintage AS vintage, county_fips, geo_name, total_population, median_household_income, median_age
+FROM ({STAGED_DEMOGRAPHIC_VINTAGES_SQL}) WHERE {IMPOSSIBLE_ESTIMATE}
+"""
+
+ORPHAN_DIAGNOSIS_SQL = f"""
+WITH o AS (SELECT DISTINCT county_fips FROM ({ORPHAN_RETURNS_SQL})),
+d AS ({STAGED_DEMOGRAPHIC_VINTAGES_SQL}),
+n AS (
+    SELECT DISTINCT lpad(CAST(county_fips AS VARCHAR), 5, '0') AS county_fips,
+           upper(trim(county_name, {SQL_WHITESPACE})) AS name
+    FROM county_returns
+    WHERE source_file = (SELECT max(source_file) FROM county_returns) AND county_fips IS NOT NULL
+), r AS (
+    SELECT o.county_fips,
+           (SELECT max(census_vintage) FROM d WHERE d.county_fips = o.county_fips AND census_vintage < 2023) AS last_vintage,
+           coalesce((SELECT list_sort(list(DISTINCT d.county_fips)) FROM d JOIN n
+                     ON left(d.county_fips, 2) = left(n.county_fips, 2)
+                        AND starts_with(upper(trim(d.geo_name, {SQL_WHITESPACE})), n.name)
+                     WHERE n.county_fips = o.county_fips AND n.name <> '' AND d.census_vintage = 2023), []) AS same_name_codes
+    FROM o
+)
+SELECT *, CASE WHEN last_vintage IS NOT NULL THEN 'retired' WHEN len(same_name_codes) > 0 THEN 'recoded'
+               ELSE 'never_in_survey' END AS diagnosis
+FROM r
+"""

@@ -14,17 +14,17 @@ expand-then-aggregate, which spreads a hot group over its distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countymart.functions import composite_code, normalize_label, trim_text, zero_pad_code
+from countymart.functions import composite_code, normalize_label, safe_divide, trim_text, zero_pad_code
 from countymart.operators.aggregates import (
     conditional_sum,
     pivot_conditional,
     prefer_total_sum,
 )
 from countymart.plans.inputs import SQL_WHITESPACE, returns_table, survey_table
-from countymart.plans.staging import clean_return_lines, latest_snapshot
+from countymart.plans.staging import clean_return_lines, latest_snapshot, two_party_lines
 from countymart.session import new_run_dir
 from countymart.sources.tables import ManagedTable
 
@@ -337,6 +337,55 @@ def county_office_party_votes(spark: SparkSession, folder: str) -> DataFrame:
     return all_office_party_votes(returns_table(spark, folder))
 
 
+def total_mismatches(raw: DataFrame) -> DataFrame:
+    """Tallies whose TOTAL lines and per-mode lines add up to different votes.
+
+    Only tallies with both kinds of lines are compared. NULL votes are skipped; a sum of only NULLs is NULL.
+    """
+    total = F.coalesce(F.col("vote_mode") == "TOTAL", F.lit(False))
+    sums = (
+        clean_return_lines(raw).where(F.col("office").isNotNull() & F.col("party").isNotNull())
+        .groupBy("election_year", "office", "county_fips", "state_po", "party")
+        .agg(
+            F.sum(F.when(total, F.col("candidate_votes"))).alias("total_votes"),
+            F.sum(F.when(~total, F.col("candidate_votes"))).alias("mode_votes"),
+            (F.max(total) & F.max(~total)).alias("both"),
+        )
+    )
+    differs = ~F.col("total_votes").eqNullSafe(F.col("mode_votes"))
+    return sums.where(F.col("both") & differs).drop("both").withColumn("difference", F.expr("total_votes - mode_votes"))
+
+
+def mode_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return total_mismatches(returns_table(spark, folder))
+
+
+def mode_split(raw: DataFrame) -> DataFrame:
+    """Per year and vote mode: the two parties' presidential votes and the mode's share of the year.
+
+    Counts per-mode lines only, also where a TOTAL line stands beside them.
+    """
+    votes = {
+        f"{side}_votes": F.coalesce(F.sum(F.when(F.col("party") == party, F.col("candidate_votes"))), F.lit(0))
+        for side, party in (("dem", "DEMOCRAT"), ("rep", "REPUBLICAN"))
+    }
+    modes = (
+        two_party_lines(clean_return_lines(raw)).where("vote_mode <> 'TOTAL'")
+        .groupBy("election_year", "vote_mode")
+        .agg(F.count_distinct("county_fips").alias("counties"), *[v.alias(name) for name, v in votes.items()])
+    )
+    both = F.col("dem_votes") + F.col("rep_votes")
+    return modes.select(
+        "*",
+        safe_divide("dem_votes", both).alias("dem_two_party_share"),
+        safe_divide(both, F.sum(both).over(Window.partitionBy("election_year"))).alias("mode_share"),
+    )
+
+
+def vote_mode_party_split(spark: SparkSession, folder: str) -> DataFrame:
+    return mode_split(returns_table(spark, folder))
+
+
 def office_pivot(party_votes: DataFrame) -> DataFrame:
     """Democratic, Republican and other votes side by side, with the Democratic share."""
     out = pivot_conditional(
@@ -558,3 +607,35 @@ s AS (
 )
 SELECT *, CAST(other_votes AS DOUBLE) / NULLIF(major_votes + other_votes, 0) AS minor_share FROM s
 """
+
+_CLEAN_LINES_SQL = f"""
+SELECT year AS election_year, {_norm('office')} AS office, lpad(CAST(county_fips AS VARCHAR), 5, '0') AS county_fips,
+       {_norm('state_po')} AS state_po, {_norm('party')} AS party, {_norm('mode')} AS vote_mode, candidatevotes AS votes
+FROM county_returns
+WHERE source_file = (SELECT max(source_file) FROM county_returns) AND county_fips IS NOT NULL
+"""
+
+TOTAL_MISMATCH_SQL = f"""
+WITH g AS (
+    SELECT election_year, office, county_fips, state_po, party,
+           CAST(sum(votes) FILTER (WHERE vote_mode = 'TOTAL') AS BIGINT) AS total_votes,
+           CAST(sum(votes) FILTER (WHERE vote_mode IS DISTINCT FROM 'TOTAL') AS BIGINT) AS mode_votes
+    FROM ({_CLEAN_LINES_SQL}) WHERE office IS NOT NULL AND party IS NOT NULL
+    GROUP BY ALL HAVING count(*) FILTER (WHERE vote_mode = 'TOTAL') BETWEEN 1 AND count(*) - 1
+)
+SELECT *, total_votes - mode_votes AS difference FROM g WHERE total_votes IS DISTINCT FROM mode_votes
+"""
+
+MODE_SPLIT_SQL = f"""
+WITH g AS (
+    SELECT election_year, vote_mode, count(DISTINCT county_fips) AS counties,
+           CAST(coalesce(sum(votes) FILTER (WHERE party = 'DEMOCRAT'), 0) AS BIGINT) AS dem_votes,
+           CAST(coalesce(sum(votes) FILTER (WHERE party = 'REPUBLICAN'), 0) AS BIGINT) AS rep_votes
+    FROM ({_CLEAN_LINES_SQL})
+    WHERE office = 'US PRESIDENT' AND party IN ('DEMOCRAT', 'REPUBLICAN') AND vote_mode <> 'TOTAL'
+    GROUP BY election_year, vote_mode
+)
+SELECT *, dem_votes / NULLIF(dem_votes + rep_votes, 0) AS dem_two_party_share,
+       (dem_votes + rep_votes) / NULLIF(sum(dem_votes + rep_votes) OVER (PARTITION BY election_year), 0) AS mode_share
+FROM g
+"""

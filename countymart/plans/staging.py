@@ -86,10 +86,14 @@ def clean_return_lines(raw: DataFrame) -> DataFrame:
     Columns: election_year, office, party, vote_mode, state_po, county_name,
     candidate_votes, county_fips.
     """
+    return clean_lines(latest_snapshot(raw))
+
+
+def clean_lines(raw: DataFrame, *extra: str) -> DataFrame:
+    """`clean_return_lines` for the lines as given, whatever their snapshot, with `extra` columns kept."""
     _check_code_type(raw, "county_fips")
     return (
-        latest_snapshot(raw)
-        .where(F.col("county_fips").isNotNull())
+        raw.where(F.col("county_fips").isNotNull())
         .select(
             F.col("year").cast("long").alias("election_year"),
             normalize_label("office").alias("office"),
@@ -99,15 +103,19 @@ def clean_return_lines(raw: DataFrame) -> DataFrame:
             trim_text("county_name").alias("county_name"),
             F.col("candidatevotes").cast("long").alias("candidate_votes"),
             zero_pad_code("county_fips", 5).alias("county_fips"),
+            *extra,
         )
     )
 
 
+def two_party_lines(lines: DataFrame) -> DataFrame:
+    """The cleaned lines that count for the two parties' presidential votes."""
+    return lines.where((F.col("office") == F.lit(PRESIDENT)) & F.col("party").isin(TWO_PARTIES))
+
+
 def stage_returns(raw: DataFrame) -> DataFrame:
     """Two-party presidential votes per year, office, county, state and party."""
-    lines = clean_return_lines(raw).where(
-        (F.col("office") == F.lit(PRESIDENT)) & F.col("party").isin(TWO_PARTIES)
-    )
+    lines = two_party_lines(clean_return_lines(raw))
     collapsed = collapse_prefer_total(
         lines,
         STAGED_RETURNS_KEY,
