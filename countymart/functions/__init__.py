@@ -4,11 +4,9 @@ from countymart.functions.codes import composite_code, surrogate_key, zero_pad_c
 from countymart.functions.columns import ColumnOrName, as_column
 from countymart.functions.numeric import (
     null_negative,
-    null_negative_sentinels,
     row_sum,
     safe_divide,
     two_party_share,
-    universe_ratios,
 )
 from countymart.functions.text import UNICODE_WHITESPACE, normalize_label, trim_text
 
@@ -19,12 +17,10 @@ __all__ = [
     "composite_code",
     "normalize_label",
     "null_negative",
-    "null_negative_sentinels",
     "row_sum",
     "safe_divide",
     "surrogate_key",
     "trim_text",
     "two_party_share",
-    "universe_ratios",
     "zero_pad_code",
 ]

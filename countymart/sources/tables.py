@@ -95,9 +95,6 @@ class ManagedTable:
             return None
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(newest).collect() or None
 
-    def exists(self) -> bool:
-        return self._manifest() is not None
-
     def schema(self) -> T.StructType | None:
         m = self._manifest()
         return None if m is None else T.StructType.fromJson(json.loads(m[0]["schema_json"]))
@@ -132,6 +129,27 @@ class ManagedTable:
             out = out.unionByName(f)
         return out
 
+    def publish(self, name: str) -> None:
+        """Let SQL read the newest version as `name`; call again after each commit."""
+        m = self._manifest()
+        if m is None:
+            return
+        fields = T.StructType.fromJson(json.loads(m[0]["schema_json"])).fields
+
+        def columns(values: dict[str, str | None]) -> str:
+            return ", ".join(
+                f"CAST({json.dumps(values[f.name])} AS {f.dataType.simpleString()}) AS `{f.name}`" if f.name in values else f"`{f.name}`"
+                for f in fields
+            )
+
+        parts = [
+            f"SELECT {columns({r['part_col']: r['part_value']} if r['part_col'] and r['part_value'] else {})} FROM {self.fmt}.`{r['path']}`"
+            for r in m
+            if r["path"]
+        ]
+        empty = f"SELECT {columns({f.name: None for f in fields})} FROM range(0)"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts) or empty}")
+
     # Writing ----------------------------------------------------------------
 
     def _write_run(self, df: DataFrame) -> tuple[str, list[tuple[str | None, str]]]:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from countymart.operators.asof import asof_match
 from countymart.operators.merge import merge_upsert, sync_schema
 from countymart.operators.ranking import exact_ntile, ranked
 from countymart.operators.stats import correlation, least_squares
+from countymart.plans.analysis import predicted_shares
 
 
 def python_ntile(values: list, tiles: int) -> list[int]:
@@ -180,3 +182,21 @@ def test_asof_match_against_brute_force(spark):
         rows = got.collect()
         assert len(rows) == len({r["id"] for r in rows})
         assert {r["id"]: r["v"] for r in rows} == brute(inner)
+
+
+def test_predicted_shares_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = rng.random((40, 4))
+    y = 0.2 + x @ [0.3, -0.1, 0.2, 0.05] + rng.normal(0, 0.02, 40)
+    y[7] += 0.5
+    names = ["pct_bachelors_plus", "pct_white_nh", "pct_black_nh", "pct_hispanic", "dem_two_party_share"]
+    rows = [(2024, f"{i:05d}", "AA", *map(float, x[i]), float(y[i])) for i in range(40)]
+    rows += [(2020, "00001", "AA", 0.1, 0.1, 0.1, 0.1, 0.5), (2024, "99999", "AA", None, 0.1, 0.1, 0.1, 0.5)]
+    mart = spark.createDataFrame(rows, "election_year long, county_fips string, state_po string, " + ", ".join(f"{n} double" for n in names))
+    got = {r["county_fips"]: r for r in predicted_shares(mart).collect()}
+    design = np.column_stack([np.ones(40), x])
+    fitted = design @ np.linalg.lstsq(design, y, rcond=None)[0]
+    spread = np.sqrt(((y - fitted) ** 2).sum() / 35)
+    assert len(got) == 40 and all(abs(got[f"{i:05d}"]["predicted_share"] - fitted[i]) < 1e-9 for i in range(40))
+    assert abs(got["00007"]["spread"] - spread) < 1e-9
+    assert {int(c) for c, r in got.items() if r["unusual"]} == set(np.flatnonzero(np.abs(y - fitted) > 2 * spread))

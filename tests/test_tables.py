@@ -15,7 +15,10 @@ from countymart.plans.pipeline import (
     gated_publish,
     load_returns_snapshot,
 )
-from countymart.sources.files import latest_matching_file
+from countymart.plans.daily import named_tables_refresh, run_daily
+from countymart.plans.staging import stage_returns
+from countymart.plans.survey import land_survey
+from countymart.sources.files import RAW_RETURNS_SCHEMA, SNAPSHOT_CSV_OPTIONS, latest_matching_file, write_named_files
 from countymart.sources.tables import ManagedTable
 from tests.fixtures import edit, returns_df, returns_rows, survey_df, survey_rows
 
@@ -244,6 +247,55 @@ def test_check_history_trend_matches_brute_force(spark, tmp_path):
     assert all(trend[k]["runs"] == 1 and trend[k]["previous_failures"] is None for k in trend if k[0] == "mart")
 
 
+def _landed(spark, tmp_path, rows, name="countypres_2000-2024.csv"):
+    """Lands made-up return lines and the made-up survey as files."""
+    lines = returns_df(spark, rows)
+    kinds = {f.name: f.dataType for f in RAW_RETURNS_SCHEMA.fields}
+    columns = [(F.col(c) if c in lines.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
+    named = lines.select(*columns, F.lit(name).alias("file_name"))
+    write_named_files(named, "file_name", str(tmp_path / "returns"), SNAPSHOT_CSV_OPTIONS)
+    land_survey(spark, survey_df(spark), str(tmp_path / "survey"))
+
+
+def test_daily_run_merges_blocks_and_rebuilds(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("returns", "survey", "wh")]
+    _landed(spark, tmp_path, returns_rows())
+    runs = [sorted(run_daily(spark, *folders).collect()) for _ in range(3)]
+    assert len(runs[0]) == 3 and runs[0] == runs[1] == runs[2]
+
+    older = edit(returns_rows(), lambda r: r[0] == 2020 and r[5] == "democrat", candidatevotes=90)
+    _landed(spark, tmp_path, older)
+    shares = [{r["election_year"]: r["dem_two_party_share"] for r in run_daily(spark, *folders, full_refresh=f).collect() if r["county_fips"] == "01001"} for f in (False, True)]
+    assert [s[2020] for s in shares] == [0.4, 0.6]
+
+    before = sorted(run_daily(spark, *folders).collect())
+    land_survey(spark, survey_df(spark, survey_rows() * 2), folders[1])
+    assert sorted(run_daily(spark, *folders, full_refresh=True).collect()) == before
+    _write_csv(tmp_path / "returns" / "countypres_3.csv", [HEADER, LINE_A.replace(",40,", ",forty,")])
+    with pytest.raises(Exception):
+        run_daily(spark, *folders)
+    assert sorted(Warehouse(spark, folders[2]).mart.read().collect()) == before
+    assert sorted(spark.table("elections.two_party_demographics_mart").collect()) == before
+
+
+def test_landing_a_vintage_replaces_its_file_only(spark, tmp_path):
+    older = [r[:-1] + [2022] for r in survey_rows()]
+    folder = str(tmp_path / "survey")
+    land_survey(spark, survey_df(spark, survey_rows() + older), folder)
+    files = {f: (tmp_path / "survey" / f).read_text() for f in ("census_acs5_2022.csv", "census_acs5_2023.csv")}
+    assert land_survey(spark, survey_df(spark, survey_rows()[:1]), folder).count() == 4
+    assert (tmp_path / "survey" / "census_acs5_2022.csv").read_text() == files["census_acs5_2022.csv"]
+    assert len((tmp_path / "survey" / "census_acs5_2023.csv").read_text().splitlines()) == 2
+
+
+def test_names_follow_each_load(spark, sf0001):
+    got = {r["relation"]: r for r in named_tables_refresh(spark, sf0001).collect()}
+    raw = spark.read.parquet(f"{sf0001}/county_returns.parquet").groupBy("source_file").count().orderBy("source_file").collect()
+    assert [got["raw_returns"]["rows_first"], got["raw_returns"]["rows_second"]] == [raw[0]["count"], raw[-1]["count"]]
+    newest = stage_returns(spark.read.parquet(f"{sf0001}/county_returns.parquet")).count()
+    assert got["returns_staging"]["rows_second"] == newest and len(got) == 6
+
+
 def test_vintage_upsert_equals_merging_one_vintage_at_a_time(spark, tmp_path):
     from countymart.plans.survey import SURVEY_COLUMNS, upsert_vintages
     from tests.fixtures import SURVEY_DDL
