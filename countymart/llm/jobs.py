@@ -99,8 +99,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids, decoded again to prove that nothing is lost."""
     vocabulary = unigram.Vocabulary.of_model(tokenizer_model())
     encoded = unigram.encoded(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return unigram.decoded(encoded, vocabulary).select("doc_id", F.size("token_ids").alias("n_tokens"), exact.alias("exact"), "token_ids")
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "exact", "token_ids")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

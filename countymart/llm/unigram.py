@@ -12,7 +12,7 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,11 @@ from countymart.llm.rolling import row_chunks, utf8_column
 # How far a character without a piece scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-# Encoded words that a worker remembers (about 220 bytes each), and the longest of them.
-REMEMBERED, REMEMBERED_LENGTH = 1_500_000, 64
+# Encoded words that a task remembers (about 220 bytes each) before it starts afresh.
+REMEMBERED = 400_000
+
+# Matches that are unpacked into Python numbers at once.
+MATCHES_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -90,7 +93,9 @@ class DoubleArrayTrie:
                 start, roomy = self._fitting(free, codes, roomy)
             base[at], free[start + codes], check[start + codes] = start, False, at
             waiting += [(start + int(c), node[int(c) - 1]) for c in codes]
-        self.base, self.check, self.value = base.tolist(), check.tolist(), value.tolist()
+        # A lookup goes at most 256 cells past the base of a node.
+        size = int(base.max()) + 257
+        self.base, self.check, self.value = (a[:size].astype(np.int32) for a in (base, check, value))
 
     @classmethod
     def _count(cls, node: dict) -> int:
@@ -109,91 +114,116 @@ class DoubleArrayTrie:
             lowest += 1024
 
 
-class Encoder(dict):
-    """Ids, packed as 32-bit numbers, by stretch of text; a stretch not yet known is searched."""
+class Encoder:
+    """Encodes texts; a stretch between blanks is searched once and then remembered."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED):
-        super().__init__()
-        self._limit = remembered
+    def __init__(self, vocabulary: Vocabulary):
         scored = [(p, i) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores, strict=True)) if s is not None and p]
         crossing = any(b" " in p.lstrip(b" ") or (b"\n" in p and p != b"\n") for p, _ in scored)
         # Pieces that cross blanks or line ends would tie stretches together: then a text is searched whole.
-        self._stretches = (lambda text: [text]) if crossing else re.compile(" +[^ \n]*|[^ \n]+|\n").findall
-        self._trie, self._scores, self._byte_ids = DoubleArrayTrie(scored), vocabulary.scores, vocabulary.byte_ids
-        self._unknown = min([s for s in vocabulary.scores if s is not None], default=0.0) - UNKNOWN_PENALTY
-
-    def best(self, stretch: str) -> list[int]:
-        """The ids of the best cut; of equal ones, that with the longer last piece."""
-        data = stretch.encode()
-        size = len(data)
-        base, check, value, scores = self._trie.base, self._trie.check, self._trie.value, self._scores
-        score, piece, start = [-math.inf] * (size + 1), [-1] * (size + 1), [0] * (size + 1)
-        score[0] = 0.0
-        for at in range(size):
-            here = score[at]
-            if here == -math.inf:  # inside a character, or no cut leads here
-                continue
-            first, node, single = data[at], 0, False
-            after = at + (1 if first < 0x80 else 2 if first < 0xE0 else 3 if first < 0xF0 else 4)
-            for end in range(at, size):
-                child = base[node] + data[end] + 1
-                if check[child] != node:
-                    break
-                node = child
-                found = value[node]
-                if found >= 0:
-                    end += 1
-                    single |= end == after
-                    total = here + scores[found]
-                    if total > score[end]:
-                        score[end], piece[end], start[end] = total, found, at
-            if not single and here + self._unknown > score[after]:
-                score[after], piece[after], start[after] = here + self._unknown, -1, at
-        ids, end = [], len(data)
-        while end:
-            ids += [piece[end]] if piece[end] >= 0 else [self._byte_ids[b] for b in reversed(data[start[end] : end])]
-            end = start[end]
-        return ids[::-1]
-
-    def __missing__(self, stretch: str) -> bytes:
-        packed = np.array(self.best(stretch), np.int32).tobytes()
-        if len(stretch) <= REMEMBERED_LENGTH and len(self) < self._limit:
-            self[stretch] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self._stretches(" " + text))) if text else b""
-
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: Vocabulary, remembered: int) -> Encoder:
-    """One for each worker process, so that later tasks find what earlier ones have encoded."""
-    return Encoder(vocabulary, remembered)
-
-
-def encoded(
-    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "token_ids", remembered: int = REMEMBERED
-) -> DataFrame:
-    """`documents` with the ids of each text in `out` (replaced if there). A NULL or empty text has no ids.
-
-    Each worker keeps the ids of up to `remembered` words; fewer take less memory and more time.
+        self._stretch = re.compile(r"(?s).+" if crossing else r" +[^ \n]*|[^ \n]+|\n")
+        self._trie, self._byte_ids = DoubleArrayTrie(scored), np.array(vocabulary.byte_ids, np.int32)
+        unknown = min([s for s in vocabulary.scores if s is not None], default=0.0) - UNKNOWN_PENALTY
+        self._scores = np.array([-math.inf if s is None else s for s in vocabulary.scores] + [unknown])
+        self._known: dict[str, bytes] = {}
+
+    def _matches(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and id of every piece found in `data`, by start. A character that is no piece has the id -1."""
+        base, check, value = self._trie.base, self._trie.check, self._trie.value
+        characters = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
+        lead = data[characters]
+        after = np.zeros(len(data), np.int32)
+        after[characters] = characters + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+        alone = np.zeros(len(data), bool)
+        start, end, node, found = characters, characters, np.zeros(len(characters), np.int32), []
+        while len(start):  # all places take one step down the trie
+            child = base[node] + data[end] + 1
+            there = check[child] == node
+            start, end, node = start[there], end[there] + 1, child[there]
+            hit = value[node] >= 0
+            found.append((start[hit], end[hit], value[node[hit]]))
+            alone[start[hit & (end == after[start])]] = True
+        other = characters[~alone[characters]]
+        found.append((other, after[other], np.full(len(other), -1, np.int32)))
+        starts, ends, ids = (np.concatenate(part) for part in zip(*found, strict=True))
+        order = np.argsort(starts, kind="stable")
+        return starts[order], ends[order], ids[order]
+
+    def search(self, stretches: Sequence[str]) -> list[bytes]:
+        """The ids of each stretch's best cut, as packed 32-bit numbers; of equal cuts, that with the longer last piece."""
+        texts = [s.encode() for s in stretches]
+        # No character starts with the byte between two stretches, so no piece goes on past it.
+        data = np.frombuffer(b"\x80".join([*texts, b""]), np.uint8)
+        bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
+        starts, ends, ids = self._matches(data)
+        reached = np.full(len(data), -math.inf)
+        reached[bounds[:-1]] = 0.0
+        score, before, last = reached.tolist(), [0] * len(data), [0] * len(data)
+        for first in range(0, len(starts), MATCHES_AT_ONCE):
+            part = slice(first, first + MATCHES_AT_ONCE)
+            gains = self._scores[ids[part]].tolist()
+            for match, (start, end, gain) in enumerate(zip(starts[part].tolist(), ends[part].tolist(), gains, strict=True), first):
+                total = score[start] + gain
+                if total > score[end]:
+                    score[end], before[end], last[end] = total, start, match
+        cut = []
+        for start, end in zip(bounds[-2::-1].tolist(), (bounds[:0:-1] - 1).tolist(), strict=True):
+            while end > start:
+                cut.append(last[end])
+                end = before[end]
+        chosen = np.array(cut[::-1], np.int64)
+        starts, ends, ids = starts[chosen], ends[chosen], ids[chosen]
+        sizes = np.where(ids < 0, ends - starts, 1)
+        places = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(starts - places[:-1], sizes) + np.arange(places[-1])
+        ids = np.repeat(ids, sizes)
+        ids[ids < 0] = self._byte_ids[data[at[ids < 0]]]
+        packed, borders = ids.tobytes(), 4 * places[np.searchsorted(starts, bounds)]
+        return [packed[a:b] for a, b in pairwise(borders.tolist())]
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, as packed 32-bit numbers."""
+        cut = [self._stretch.findall(" " + t) if t else [] for t in texts]
+        new = set().union(*cut).difference(self._known)
+        if len(self._known) + len(new) > REMEMBERED:
+            self._known.clear()
+            new = set().union(*cut)
+        if new:
+            new = list(new)
+            self._known.update(zip(new, self.search(new), strict=True))
+        return [b"".join(map(self._known.__getitem__, c)) for c in cut]
+
+
+def texts_of(vocabulary: Vocabulary, ids: np.ndarray, ends: Sequence[int]) -> list[str]:
+    """The texts whose ids lie between neighbouring `ends`."""
+    piece = vocabulary.pieces.__getitem__
+    return [b"".join(map(piece, ids[a:b].tolist()))[1:].decode("utf-8", "replace") for a, b in pairwise(ends)]
+
+
+def encoded(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", out: str = "token_ids", exact: str = "exact") -> DataFrame:
+    """`documents` with the ids of each text in `out` instead of the text. A NULL or empty text has no ids.
+
+    `exact` tells whether the ids, decoded again, give the text (for NULL the empty one). Columns of these names are replaced.
     """
-    kept = [c for c in documents.columns if c != out]
-    at = kept.index(text)
+    kept = [c for c in documents.columns if c not in (text, out, exact)]
+    encoder = Encoder(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary, remembered)
         for batch in batches:
-            _, offsets = utf8_column(batch.column(at))
+            *others, column = batch.columns
+            _, offsets = utf8_column(column)
             for first, last in row_chunks(offsets):
-                part = batch.slice(first, last - first)
-                packed = [encoder.encode(t or "") for t in part.column(at).to_pylist()]
+                texts = column.slice(first, last - first).to_pylist()
+                packed = encoder.encode(texts)
                 ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*kept, out])
+                ids = np.frombuffer(b"".join(packed), np.int32)
+                same = [a == (b or "") for a, b in zip(texts_of(vocabulary, ids, ends.tolist()), texts, strict=True)]
+                added = [pa.ListArray.from_arrays(ends, ids), pa.array(same, pa.bool_())]
+                yield pa.RecordBatch.from_arrays([*(c.slice(first, last - first) for c in others), *added], [*kept, out, exact])
 
-    source = documents.select(*kept)
-    return source.mapInArrow(encode, T.StructType([*source.schema, T.StructField(out, T.ArrayType(T.IntegerType()))]))
+    source = documents.select(*kept, text)
+    added = [T.StructField(out, T.ArrayType(T.IntegerType())), T.StructField(exact, T.BooleanType())]
+    return source.mapInArrow(encode, T.StructType([*source.schema[:-1], *added]))
 
 
 def decoded(encodings: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -202,12 +232,10 @@ def decoded(encodings: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids"
     at = kept.index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = vocabulary.pieces.__getitem__
         for batch in batches:
             column = batch.column(at)
-            flat = column.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum(np.concatenate([[0], column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)]))
-            texts = [b"".join(map(piece, flat[a:b].tolist()))[1:].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            texts = texts_of(vocabulary, column.flatten().to_numpy(zero_copy_only=False), ends.tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept, out])
 
     source = encodings.select(*kept)

@@ -214,16 +214,27 @@ def test_unigram_takes_the_best_of_all_cuts():
 
     for letters in product("ab ", repeat=6):
         text = "".join(letters)
-        ids = memoryview(encoder.encode(text)).cast("i").tolist()
+        ids = memoryview(encoder.encode([text])[0]).cast("i").tolist()
         assert b"".join(pieces[i] for i in ids) == b" " + text.encode()
         assert sum(scores[i] for i in ids) == pytest.approx(best(b" " + text.encode()))
 
 
 def test_encoding_round_trip(documents, model):
     vocabulary = unigram.Vocabulary.of_model(model)
-    rows = unigram.decoded(unigram.encoded(documents, vocabulary), vocabulary).collect()
+    encoded = unigram.encoded(documents.withColumn("original", F.col("text")), vocabulary)
+    rows = unigram.decoded(encoded, vocabulary).collect()
     assert len(rows) == documents.count()
-    assert all(r.decoded == (r.text or "") for r in rows)
+    assert all(r.exact and r.decoded == (r.original or "") for r in rows)
+
+
+def test_batches_and_forgotten_words_do_not_change_ids(documents, model, monkeypatch):
+    texts = [r.text for r in documents.select("text").collect()]
+    vocabulary = unigram.Vocabulary.of_model(model)
+    at_once = unigram.Encoder(vocabulary).encode(texts)
+    monkeypatch.setattr(unigram, "REMEMBERED", 50)
+    monkeypatch.setattr(unigram, "MATCHES_AT_ONCE", 7)
+    encoder = unigram.Encoder(vocabulary)
+    assert at_once == [encoder.encode([t])[0] for t in texts]
 
 
 def test_quality_counts_match_brute_force(documents):
