@@ -35,7 +35,7 @@ from countymart.plans.staging import (
     stage_demographics,
     stage_returns,
 )
-from countymart.session import checkpointed, new_run_dir
+from countymart.session import checkpointed, work_root
 from countymart.sources.tables import ManagedTable
 
 ORPHAN_CHECK = "returns_fips_in_census"
@@ -160,10 +160,15 @@ def _staged(spark: SparkSession, folder: str, reused: bool = False) -> tuple[Dat
     return s, c
 
 
+def _orphan_audit(spark: SparkSession) -> ManagedTable:
+    """The audit table at its fixed place in the shared work folder; each run replaces its rows."""
+    return ManagedTable(spark, f"{work_root(spark)}/countymart/audits/orphan_returns_audit")
+
+
 def staging_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Grade the staging checks and store the orphan rows as an audit table."""
     s, c = _staged(spark, folder, reused=True)
-    audit = ManagedTable(spark, f"{new_run_dir(spark, 'staging_checks')}/orphan_returns_audit")
+    audit = _orphan_audit(spark)
     audit.replace(orphan_returns(s, c))
     return staging_report(s, c, audit.read())
 
@@ -171,7 +176,7 @@ def staging_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_returns_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored audit table of staged rows that fail the cross-match check."""
     s, c = _staged(spark, folder)
-    audit = ManagedTable(spark, f"{new_run_dir(spark, 'orphan_audit')}/orphan_returns_audit")
+    audit = _orphan_audit(spark)
     audit.replace(orphan_returns(s, c))
     return audit.read()
 

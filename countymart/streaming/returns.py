@@ -117,7 +117,9 @@ def run_daily_counts(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
     table = ManagedTable(spark, f"{root}/daily_report_counts")
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
         upsert(table, batch, ["state_po", "day"])
+        batch.unpersist()
 
     _run(daily_counts(lines), f"{root}/checkpoints/daily", sink)
     out = table.read()

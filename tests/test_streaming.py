@@ -10,8 +10,10 @@ from countymart.plans.mart import build_mart
 from countymart.plans.staging import stage_demographics, stage_returns
 from countymart.streaming.payloads import run_payload_validation
 from countymart.streaming.returns import (
+    daily_counts,
     latest_status,
     returns_stream,
+    run_daily_counts,
     run_mart_upsert,
     run_orphan_monitor,
     streaming_tally,
@@ -125,7 +127,16 @@ def test_snapshot_watcher_keeps_newest_rejects_bad_and_resumes(spark, tmp_path):
     _csv(landing / "countypres_2000-2032.csv", [CSV_HEADER, _line(2032, 3)])
     resumed = ingest_snapshots(spark, str(landing), wh, ckpt)
     assert [r["year"] for r in resumed.collect()] == [2032]
+    _csv(landing / "countypres_2000-2034.csv", [CSV_HEADER])
+    assert ingest_snapshots(spark, str(landing), wh, ckpt).count() == 0
     assert resumed.columns == [
         "year", "state", "state_po", "county_name", "county_fips", "office", "candidate", "party",
         "candidatevotes", "totalvotes", "version", "mode", "precinct", "reported_at",
     ]
+
+
+def test_daily_counts_over_batches_equal_one_count(spark, sf001, tmp_path):
+    folder = _pieces(spark, sf001, tmp_path, 3)
+    got = run_daily_counts(spark, returns_stream(spark, folder, max_files_per_trigger=1), str(tmp_path / "run"))
+    lines = spark.read.parquet(f"{sf001}/county_returns.parquet").where(F.col("source_file") == SNAPSHOT)
+    assert_same_rows(got.toPandas(), daily_counts(lines).toPandas())

@@ -324,3 +324,12 @@ def test_vintage_upsert_equals_merging_one_vintage_at_a_time(spark, tmp_path):
     got = upsert_vintages(spark, survey, table)
     assert got.columns == SURVEY_COLUMNS
     assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(state, key=repr)
+
+
+def test_each_audit_run_replaces_the_table_of_the_last(spark, sf0001, odd_dir):
+    from countymart.plans.checks import orphan_returns_audit
+    from countymart.session import work_root
+
+    table = ManagedTable(spark, f"{work_root(spark)}/countymart/audits/orphan_returns_audit")
+    for folder in (odd_dir, sf0001):
+        assert sorted(map(str, orphan_returns_audit(spark, folder).collect())) == sorted(map(str, table.read().collect()))
