@@ -26,7 +26,9 @@ SLOTS, LEAST_WEIGHT = 2**18, 0.02
 PREFIXES = (4, 5, 6)
 
 # Labelled documents of each class to learn from, and the largest text among them.
-SAMPLE, SAMPLE_BYTES = 1500, 20_000
+SAMPLE, SAMPLE_BYTES = 2500, 20_000
+# Toxic texts that must hold a word before it can tell. A count, so that rare languages keep their words among many texts.
+LEAST_TEXTS = 5
 # Sentences without a toxic word to learn from, besides all those with one.
 CLEAN_SENTENCES = 20_000
 
@@ -122,7 +124,7 @@ def label_words(words: Words, toxic: np.ndarray, used: np.ndarray) -> np.ndarray
     """Which words make their document toxic, told from the labels of the `used` documents.
 
     A word counts if one of its features is far more frequent in toxic texts than chance
-    allows: it is in 2 % of the toxic texts, with a log-likelihood ratio of 20 (about one
+    allows: it is in `LEAST_TEXTS` toxic texts, with a log-likelihood ratio of 20 (about one
     in 100,000), and at least 90 % of the texts with it are toxic, after weighing both
     classes alike.
     """
@@ -137,7 +139,7 @@ def label_words(words: Words, toxic: np.ndarray, used: np.ndarray) -> np.ndarray
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * sum(np.nan_to_num(h * np.log(h / (total * p))) for h, p in ((held[1], share), (held[0], 1 - share)))
         purity = np.nan_to_num((held[1] / sizes[1]) / (held[1] / sizes[1] + held[0] / sizes[0]))
-    telling = (held[1] >= 0.02 * sizes[1]) & (ratio >= 20) & (purity >= 0.9)
+    telling = (held[1] >= LEAST_TEXTS) & (ratio >= 20) & (purity >= 0.9)
     return telling[features].any(axis=1) & toxic[words.row]
 
 

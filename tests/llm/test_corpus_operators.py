@@ -316,6 +316,15 @@ def test_toxic_words_are_learned_and_located(spark, documents):
     assert toxic_spans.tagged(table, toxic_spans.learn(table, labels.limit(0))).filter("toxicity >= 0.5").count() == 0
 
 
+def test_toxic_words_of_a_rare_language_are_learned(spark):
+    """The toxic words are made up; one of them is in 19 of 1,200 toxic texts."""
+    texts = [prose(i, 20) + (f". {'brakzul' if i % 132 == 0 else 'grubnak'}." if i % 2 == 0 else ".") for i in range(2400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    field = toxic_spans.learn(table, table.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic")))
+    new = spark.createDataFrame([(1, prose(9001, 20) + ". brakzul."), (2, prose(9002, 20))], "doc_id long, text string")
+    assert {r.doc_id: r.toxicity >= 0.5 for r in toxic_spans.tagged(new, field).collect()} == {1: True, 2: False}
+
+
 def test_pipeline_keeps_its_columns_on_odd_rows(spark, data_dir):
     import corpus_pipeline
 
