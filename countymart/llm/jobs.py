@@ -103,12 +103,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts, whether it fails the base rules, and whether it is kept."""
+    """Each document's counts, its text without boilerplate, and whether what is left of it is kept."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
-    counts = line_quality.measured(documents).withColumn("text_hash", F.xxhash64("text")).drop("text", "source")
-    shared = line_quality.boilerplate_words(documents, "source")
-    depleted = F.coalesce(F.col("boilerplate_words") > DEPLETED * F.col("n_words"), F.lit(False))
-    return counts.join(shared, ["doc_id", "text_hash"], "left").drop("text_hash").withColumn("kept", ~F.col("base_failed") & ~depleted)
+    counts = line_quality.measured(line_quality.without_boilerplate(documents, "source"))
+    depleted = F.col("boilerplate_words") > DEPLETED * F.col("n_words")
+    failed = F.when(F.col("boilerplate_words").isNull(), F.col("base_failed")).otherwise(depleted | line_quality.text_breaks_rules(F.col("cleaned")))
+    return counts.withColumn("kept", ~failed).drop("text", "source")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

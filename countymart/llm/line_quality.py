@@ -2,9 +2,10 @@
 
 Each document gets counts of its words, symbols and repeats, and two base rules on them.
 Then lines are normalised and hashed, and documents are counted for each host and line.
-Lines that too many of a host's documents share are boilerplate. A document that would
-lose most of its words with them is rejected. All of it is column expressions and
-aggregations; texts are never shuffled, only hashes of their lines.
+Lines that too many of a host's documents share are boilerplate and are removed from its
+texts. What is left decides on a document. All of it is column expressions and
+aggregations; only hashes of lines are shuffled, unless there is too much boilerplate to
+send to all tasks.
 """
 
 from __future__ import annotations
@@ -14,9 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countymart.session import checkpointed
+
 SPACE = r"[ \t-\r]"
 SYMBOLS = r"[#*$%&|<>]+"
 
+# Boilerplate lines (their hashes) that are sent to all tasks; more are joined by host.
+SENT_LINES = 1_000_000
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -51,12 +57,18 @@ def repeated_words(found: Column) -> Column:
 
 
 def line_hashes(text: Column) -> Column:
-    """Of every line with a word: the hash of its normal form (lower case, single blanks) and its words in the text."""
-    lines = F.filter(F.split(F.lower(text), "\n"), lambda line: F.regexp_like(line, F.lit(r"[^ \t-\r]")))
-    return F.transform(
-        lines,
-        lambda line: _let(words(line), lambda w: F.struct(F.xxhash64(F.array_join(w, " ")).alias("line"), F.size(w).alias("words"))),
-    )
+    """Of every line the hash of its normal form (lower case, single blanks), NULL for a line without a word."""
+    plain = F.split(F.regexp_replace(F.lower(text), r"[ \t\x0B-\r]+", " "), "\n")
+    return F.transform(plain, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+
+
+def breaks_rules(n_words: Column, n_repeat_words: Column) -> Column:
+    """The base rules: a text needs 50 words, and at most half of them in repeated runs."""
+    return (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
+
+
+def text_breaks_rules(text: Column) -> Column:
+    return _let(words(text), lambda found: breaks_rules(F.size(found), repeated_words(found)))
 
 
 def measured(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -72,32 +84,46 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
             "n_repeat_words": repeated_words(F.col("__words")),
         }
     )
-    return counted.drop("__words").withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    return counted.drop("__words").withColumn("base_failed", breaks_rules(F.col("n_words"), F.col("n_repeat_words")))
 
 
-def boilerplate_words(
-    documents: DataFrame, host: str, key: str = "doc_id", text: str = "text", limit_share: float = 0.01, limit_count: int = 20
+def boilerplate_lines(
+    documents: DataFrame, host: str, key: str = "doc_id", text: str = "text", limit_share: float = 0.01, limit_count: int = 20, enough: int = 1000
 ) -> DataFrame:
-    """The words that each document (`key` and the text's hash `text_hash`) has in its host's boilerplate lines.
+    """The hashes (`host`, `line`) of the lines that are boilerplate on their host.
 
-    A line is boilerplate if more than `limit_count` documents of the host hold it, and
-    more than `limit_share` of them. Documents without such lines give no row.
+    More than `limit_count` documents of the host must hold the line, and more than
+    `limit_share` of them or more than `enough`. So a line in thousands of documents
+    counts on a host of any size. Repeated rows are one document.
     """
-    held = documents.select(
-        F.col(key), F.xxhash64(text).alias("text_hash"), F.xxhash64(host).alias("host"), F.posexplode(line_hashes(F.col(text))).alias("at", "found")
-    ).select(key, "text_hash", "host", "at", "found.line", "found.words")
-    # Places are told apart, so that a repeated row doesn't count its lines twice.
-    in_documents = held.groupBy(key, "text_hash", "host", "line").agg(F.max("words").alias("words"), F.count_distinct("at").alias("times"))
-    sizes = documents.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("documents"))
-    shared = (
-        in_documents.groupBy("host", "line").agg(F.count("*").alias("holders"))
+    hosts = F.xxhash64(host).alias("host")
+    held = documents.select(F.xxhash64(key, text).alias("document"), hosts, F.explode(F.array_distinct(line_hashes(F.col(text)))).alias("line"))
+    sizes = documents.groupBy(hosts).agg(F.count("*").alias("documents"))
+    return (
+        held.filter("line IS NOT NULL").distinct().groupBy("host", "line").agg(F.count("*").alias("holders"))
         .filter(F.col("holders") > limit_count)
         .join(sizes, "host")
-        .filter(F.col("holders") > limit_share * F.col("documents"))
+        .filter((F.col("holders") > limit_share * F.col("documents")) | (F.col("holders") > enough))
         .select("host", "line")
     )
-    return (
-        in_documents.join(shared, ["host", "line"])
-        .groupBy(key, "text_hash")
-        .agg(F.sum(F.col("words") * F.col("times")).cast("long").alias("boilerplate_words"))
-    )
+
+
+def without_boilerplate(documents: DataFrame, host: str, key: str = "doc_id", text: str = "text", **limits: float) -> DataFrame:
+    """`documents` with `cleaned`, the text without its host's boilerplate lines, and `boilerplate_words`, how many words went.
+
+    `limits` are those of `boilerplate_lines`. A text without such lines stays as it is, with NULL words gone.
+    """
+    lines = checkpointed(boilerplate_lines(documents, host, key, text, **limits))
+    common = lines.groupBy(F.col("host").alias("__host")).agg(F.collect_list("line").alias("__common"))
+    if lines.count() <= SENT_LINES:
+        common = F.broadcast(common)
+
+    def left(hashes: Column) -> Column:
+        stays = lambda found: lambda line, at: ~F.coalesce(F.array_contains(found, F.get(hashes, at)), F.lit(False))
+        some = lambda found: F.when(F.size(found) > 0, F.array_join(F.filter(F.split(text, "\n"), stays(found)), "\n"))
+        return _let(F.array_intersect(hashes, "__common"), some)
+
+    joined = documents.join(common, F.xxhash64(host) == F.col("__host"), "left")
+    cut = joined.withColumn("__left", F.when(F.col("__common").isNotNull(), _let(line_hashes(F.col(text)), left)))
+    gone = F.when(F.col("__left").isNotNull(), F.size(words(F.col(text))) - F.size(words(F.col("__left")))).cast("long")
+    return cut.withColumns({"cleaned": F.coalesce("__left", text), "boilerplate_words": gone}).drop("__host", "__common", "__left")

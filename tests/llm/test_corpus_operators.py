@@ -253,8 +253,27 @@ def test_quality_counts_match_brute_force(documents):
 def test_boilerplate_is_counted_for_each_host(spark):
     rows = [(i, f"own line {i}\nShared  LINE here\nshared line here", "h1") for i in range(6)] + [(9, "shared line here", "h2"), (10, None, None)]
     table = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, host string")
-    found = line_quality.boilerplate_words(table, "host", limit_share=0.5, limit_count=3)
-    assert {r.doc_id: r.boilerplate_words for r in found.collect()} == dict.fromkeys(range(6), 6)
+    found = line_quality.without_boilerplate(table, "host", limit_share=0.5, limit_count=3).collect()
+    assert {r.doc_id: r.boilerplate_words for r in found if r.boilerplate_words is not None} == dict.fromkeys(range(6), 6)
+    assert len(found) == 9 and {r.doc_id: r.cleaned for r in found} == {**{i: f"own line {i}" for i in range(6)}, 9: "shared line here", 10: None}
+
+
+@pytest.mark.parametrize("sent", [1000, 0])
+def test_boilerplate_of_a_large_host_is_removed(spark, monkeypatch, sent):
+    """The notice is in a twentieth of the documents: too small a share, but enough of them."""
+    monkeypatch.setattr(line_quality, "SENT_LINES", sent)
+    rows = [(i, f"first {i}\n\n" + ("The  notice\n" if i % 20 == 0 else "") + f"Last {i}", "h") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, host string")
+    found = line_quality.without_boilerplate(table, "host", limit_share=0.1, limit_count=3, enough=10).collect()
+    assert {r.doc_id: r.cleaned for r in found} == {i: f"first {i}\n\nLast {i}" for i in range(400)}
+
+
+def test_quality_is_judged_on_what_is_left(spark, tmp_path):
+    notice = prose(77, 30)
+    rows = [(i, f"{notice}\n{prose(i, 30 if i % 2 else 60)}", "h", "en", 0) for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.document_quality(spark, str(tmp_path)).collect()
+    assert len(found) == 60 and all(r.kept == (r.doc_id % 2 == 0) and notice not in r.cleaned for r in found)
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
