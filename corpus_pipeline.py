@@ -24,10 +24,16 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    groups = similar_documents.similar_documents(documents)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """Of each group of near-duplicates one row: that with the smallest id, or one without an id if none has any.
+
+    An id may stand for several texts, so rows are told apart by id and text. Of rows
+    that agree in both, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text"))
+    rows = documents.withColumn("__row", row)
+    groups = similar_documents.similar_documents(rows, key="__row")
+    first = groups.filter("__row = component_id").select("__row").distinct()
+    return rows.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(*documents.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -344,6 +344,16 @@ def test_toxic_words_of_a_rare_language_are_learned(spark):
     assert {r.doc_id: r.toxicity >= 0.5 for r in toxic_spans.tagged(new, field).collect()} == {1: True, 2: False}
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    import corpus_pipeline
+
+    texts = [prose(i, 60) for i in range(5)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0] + " tail"), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[4]), (None, texts[1]), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[4]), (4, None)])
+
+
 def test_pipeline_keeps_its_columns_on_odd_rows(spark, data_dir):
     import corpus_pipeline
 
