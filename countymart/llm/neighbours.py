@@ -3,7 +3,8 @@
 Each table cuts space into cells by a few random projections of fixed width. A query
 visits, besides its own cell, the cells next to it in the order in which they are likely
 to hold near vectors. All vectors of the visited cells are ranked by exact distance and
-the best of all tables merged. Vectors without clusters, such as random directions, have
+the best of all tables merged. Queries that find too few are searched again in more cells,
+and those still short are compared with all vectors. Vectors without clusters, such as random directions, have
 their neighbours spread over most cells, so few projections and wide cells are the default.
 """
 
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from countymart.session import checkpointed
+
 # Vectors and queries of a cell that one task compares; fuller cells are cut into blocks.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 5_000
 
@@ -63,6 +66,7 @@ def nearest(
 ) -> DataFrame:
     """The `k` nearest found for each query: (query_id, rank, `key`, score), with the Euclidean distance as score.
 
+    Every query gets `k` rows, or all other vectors if there are fewer.
     Ranks count from 1; of equal distances the smaller key comes first. A vector is no
     candidate for the query of the same key. Vectors that are NULL, zero, of another length than
     most or with NULL or infinite numbers take no part, nor do rows with a NULL key. Repeated
@@ -75,8 +79,8 @@ def nearest(
         F.col("key").isNotNull() & F.coalesce(usable("vector", dimensions), F.lit(False))
     )
     base, asked = take(vectors), take(queries)
-    square = base.agg(F.avg(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))).first()[0] or 1.0
-    hashed = Tables(dimensions, width * square**0.5, tables, depth, seed)
+    square, size = base.agg(F.avg(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)), F.count("*")).first()
+    hashed = Tables(dimensions, width * (square or 1.0) ** 0.5, tables, depth, seed)
 
     def place(count: int) -> callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,22 +94,15 @@ def nearest(
 
         return run
 
-    placed_type = T.StructType([T.StructField("cell", T.StringType()), *base.schema])
-    in_cells, visits = base.mapInArrow(place(0), placed_type), asked.mapInArrow(place(probes), placed_type)
-    # Full cells are cut: every block of vectors meets every block of queries.
-    blocks = lambda df, size, name: df.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-    counts = blocks(in_cells, BLOCK_VECTORS, "vector_blocks").join(blocks(visits, BLOCK_QUERIES, "query_blocks"), "cell")
-
-    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("key"), F.col(own)).cast("int").alias(own)
-        return df.join(counts, "cell").select("cell", "key", "vector", part, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
-
     def compare(some: pa.Table, asking: pa.Table) -> pa.Table:
         found = {"query_id": [], "key": [], "score": []}
         if len(some) and len(asking):
             data, keys = _matrix(some["vector"].combine_chunks()), np.asarray(some["key"])
-            order = np.argsort(keys, kind="stable")
+            order = np.lexsort((data[:, 0], keys))
             data, keys = data[order], keys[order]
+            # A repeated row must not take the place of another neighbour.
+            new = np.append(True, (keys[1:] != keys[:-1]) | (data[1:] != data[:-1]).any(axis=1))
+            data, keys = data[new], keys[new]
             squares = (data**2).sum(axis=1)
             for query, own in zip(_matrix(asking["vector"].combine_chunks()), asking["key"].to_pylist(), strict=True):
                 # The short form of the distance preselects, with room for its rounding; the exact form ranks.
@@ -122,11 +119,39 @@ def nearest(
 
     group = ["cell", "vector_blocks", "query_blocks"]
     result = T.StructType([T.StructField("query_id", kind), T.StructField("key", kind), T.StructField("score", T.DoubleType())])
-    candidates = (
-        dealt(in_cells, "vector_blocks", "query_blocks").groupBy(*group)
-        .cogroup(dealt(visits, "query_blocks", "vector_blocks").groupBy(*group))
-        .applyInArrow(compare, result)
-    )
     best = Window.partitionBy("query_id").orderBy("score", "key")
-    merged = candidates.groupBy("query_id", "key").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(best))
-    return merged.filter(F.col("rank") <= k).select("query_id", "rank", F.col("key").alias(key), "score")
+
+    def searched(in_cells: DataFrame, visits: DataFrame) -> DataFrame:
+        # Full cells are cut: every block of vectors meets every block of queries.
+        blocks = lambda df, size, name: df.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+        counts = blocks(in_cells, BLOCK_VECTORS, "vector_blocks").join(blocks(visits, BLOCK_QUERIES, "query_blocks"), "cell")
+
+        def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+            part = F.pmod(F.xxhash64("key"), F.col(own)).cast("int").alias(own)
+            return df.join(counts, "cell").select("cell", "key", "vector", part, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+
+        candidates = (
+            dealt(in_cells, "vector_blocks", "query_blocks").groupBy(*group)
+            .cogroup(dealt(visits, "query_blocks", "vector_blocks").groupBy(*group))
+            .applyInArrow(compare, result)
+        )
+        merged = candidates.groupBy("query_id", "key").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(best))
+        return checkpointed(merged.filter(F.col("rank") <= k))
+
+    placed_type = T.StructType([T.StructField("cell", T.StringType()), *base.schema])
+    placed = lambda df, count: df.mapInArrow(place(count), placed_type)
+    # Without cells, vectors are dealt to blocks by their key, and a query visits all blocks.
+    parts = -(-size // BLOCK_VECTORS)
+    in_blocks = base.select(F.pmod(F.xxhash64("key"), F.lit(parts)).cast("string").alias("cell"), "key", "vector")
+    all_blocks = lambda df: df.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<string>")).alias("cell"), "key", "vector")
+    found = searched(placed(base, 0), placed(asked, probes))
+    if not size:
+        return found.select("query_id", "rank", F.col("key").alias(key), "score")
+    for wider in (lambda df: (placed(base, 0), placed(df, len(hashed.steps))), lambda df: (in_blocks, all_blocks(df))):
+        full = found.groupBy(F.col("query_id").alias("key")).count().filter(F.col("count") >= k)
+        short = checkpointed(asked.join(full, "key", "left_anti"))
+        if short.isEmpty():
+            break
+        again = searched(*wider(short))
+        found = found.join(again.select("query_id").distinct(), "query_id", "left_anti").unionByName(again)
+    return found.select("query_id", "rank", F.col("key").alias(key), "score")

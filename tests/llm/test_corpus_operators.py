@@ -173,6 +173,18 @@ def test_nearest_neighbours_recall_and_order(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_every_query_gets_all_its_neighbours_on_uneven_vectors(spark):
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(400, 8)) * np.where(np.arange(400) % 40 == 0, 1000, 1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:200], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.filter("vec_id % 40 = 0")).collect()
+    for query in range(0, 400, 40):
+        assert sorted(r.rank for r in found if r.query_id == query) == list(range(1, 11))
+    few = neighbours.nearest(table.filter("vec_id % 40 < 1"), table.filter("vec_id % 40 = 0")).collect()
+    assert {(r.query_id, r.vec_id) for r in few} == {(a, b) for a in range(0, 400, 40) for b in range(0, 400, 40) if a != b}
+
+
 def test_mixture_shares_shortages_among_siblings_first(spark):
     supply = spark.createDataFrame([("a", "x", 100), ("a", "y", 900), ("b", "x", 50), ("b", "y", 50)], "top string, leaf string, tokens long")
     plan = mixture.leaf_budgets(supply, ["top", "leaf"], {("a",): 1, ("b",): 1, ("a", "y"): 3}, 600)
