@@ -45,7 +45,8 @@ class Vocabulary:
         """The vocabulary of a SentencePiece model file.
 
         A merge vocabulary has ranks where log scores are needed. Frequencies fall
-        about as one over the rank, so the score is the logarithm of that.
+        about as one over the rank, so the score is the logarithm of that. The ids can
+        then differ from those of the merge tokenizer itself; decoding stays exact.
         """
         held = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = held.get_piece_size()
