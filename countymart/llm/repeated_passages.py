@@ -1,12 +1,11 @@
 """Removal of long passages that stand earlier in the corpus.
 
-This is suffix sorting by prefix doubling, restricted to the places that can matter.
-Ranks are hashes of growing stretches of text, and Spark sorts (rank, next rank, place)
-to find ties. Every window of 100 bytes first gets the rank of its smallest 24-byte
-stretch. Windows in a row with the same one form a phrase and are ranked together.
-Phrases whose rank is unique are done; of equal phrases, all but the first are repeats.
-Only phrases that share their rank but differ go on to the last round, in which each
-of their windows is ranked by its whole content.
+Passages are found by hashes of anchored phrases. Every window of 100 bytes is anchored
+at its smallest 24-byte stretch. Windows in a row with the same anchor form a phrase,
+which is hashed as a whole. Phrases whose anchor is unique are done; of equal phrases,
+all but the first are repeats. Only phrases that share their anchor but differ go on, and
+each of their windows is compared by a hash of its whole content. Sorting all suffixes by
+prefix doubling would find the same, but shuffle about 20 bytes a round for every byte of text.
 """
 
 from __future__ import annotations
