@@ -17,7 +17,7 @@ from countymart.plans.pipeline import (
 )
 from countymart.plans.daily import named_tables_refresh, run_daily
 from countymart.plans.staging import stage_returns
-from countymart.plans.survey import land_survey
+from countymart.plans.survey import land_survey, read_landed_survey
 from countymart.sources.files import RAW_RETURNS_SCHEMA, SNAPSHOT_CSV_OPTIONS, latest_matching_file, write_named_files
 from countymart.sources.tables import ManagedTable
 from tests.fixtures import edit, returns_df, returns_rows, survey_df, survey_rows
@@ -247,6 +247,21 @@ def test_check_history_trend_matches_brute_force(spark, tmp_path):
     assert all(trend[k]["runs"] == 1 and trend[k]["previous_failures"] is None for k in trend if k[0] == "mart")
 
 
+@pytest.mark.parametrize("limit", [3, 6])
+def test_landed_files_are_whole_when_the_session_splits_files(spark, tmp_path, limit):
+    survey = survey_df(spark, survey_rows() * 10)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", limit)
+    try:
+        for _ in range(2):
+            assert land_survey(spark, survey, str(tmp_path)).count() == survey.count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    before = land_survey(spark, survey, str(tmp_path)).count()
+    with pytest.raises(Exception, match="cannot be read"):
+        land_survey(spark, survey.withColumn("name", F.raise_error(F.lit("cannot be read")).cast("string")), str(tmp_path))
+    assert read_landed_survey(spark, str(tmp_path)).count() == before
+
+
 def _landed(spark, tmp_path, rows, name="countypres_2000-2024.csv"):
     """Lands made-up return lines and the made-up survey as files."""
     lines = returns_df(spark, rows)
