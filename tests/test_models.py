@@ -28,6 +28,13 @@ def test_clusters_cover_every_profile_once_and_repeat(spark, data_dir):
     assert all(r["n"] == len(a) for r in per_year)
 
 
+def test_fewer_profiles_than_clusters_give_fewer_clusters(spark, data_dir):
+    profiles = county_profiles(two_party_demographics_mart(spark, f"{data_dir}/sf0.1")).orderBy("county_fips", "state_po")
+    for rows in (1, 4):
+        found = {r["cluster"] for r in cluster_counties(profiles.limit(rows), k=5).collect()}
+        assert 1 <= len(found) <= rows
+
+
 def test_forecast_beats_simple_baselines_on_held_out_years(spark, data_dir):
     mart = two_party_demographics_mart(spark, f"{data_dir}/sf0.1")
     rows = forecast_rows(mart).cache()
