@@ -30,12 +30,12 @@ def prefer_total_sum(mode: ColumnOrName, value: ColumnOrName, label: str = "TOTA
     """Aggregate: sum of the `label` rows if the group has any, else of all rows.
 
     Several states report a TOTAL line beside its per-mode lines; adding them
-    would double the votes. Only the exact label counts as a total, a NULL mode
-    is a per-mode row, NULL values are skipped and a sum of only NULLs is NULL.
+    would double the votes. Only the exact label counts as a total and a NULL mode
+    is a per-mode row. NULL values are skipped and a sum of only NULLs is NULL, but
+    beside a total every other row counts as 0, so a NULL total gives 0 there.
     """
     is_total = as_column(mode) == F.lit(label)
-    v = as_column(value)
-    return F.when(F.count_if(is_total) > 0, F.sum(F.when(is_total, v))).otherwise(F.sum(v))
+    return F.when(F.count_if(is_total) > 0, conditional_sum(is_total, value)).otherwise(F.sum(as_column(value)))
 
 
 def collapse_prefer_total(

@@ -480,7 +480,7 @@ WITH l AS (
 ), c AS (
     SELECT year, county_fips, office, candidate,
            CAST(CASE WHEN count(*) FILTER (WHERE vote_mode = 'TOTAL') > 0
-                     THEN sum(CASE WHEN vote_mode = 'TOTAL' THEN candidate_votes END)
+                     THEN sum(CASE WHEN vote_mode = 'TOTAL' THEN candidate_votes ELSE 0 END)
                      ELSE sum(candidate_votes) END AS BIGINT) AS votes
     FROM l GROUP BY year, county_fips, office, candidate
 ), r AS (

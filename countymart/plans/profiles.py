@@ -511,7 +511,7 @@ _CLEAN_LINES = f"""
 """
 
 _PREFER_TOTAL = """CAST(CASE WHEN count(*) FILTER (WHERE vote_mode = 'TOTAL') > 0
-                 THEN sum(CASE WHEN vote_mode = 'TOTAL' THEN candidate_votes END)
+                 THEN sum(CASE WHEN vote_mode = 'TOTAL' THEN candidate_votes ELSE 0 END)
                  ELSE sum(candidate_votes) END AS BIGINT)"""
 
 MODE_COVERAGE_SQL = f"""

@@ -215,7 +215,7 @@ WITH raw AS (
 )
 SELECT election_year, office, county_fips, state_po, min(county_name) AS county_name, party,
        CAST(CASE WHEN count(*) FILTER (WHERE vote_mode = 'TOTAL') > 0
-                 THEN sum(CASE WHEN vote_mode = 'TOTAL' THEN candidate_votes END)
+                 THEN sum(CASE WHEN vote_mode = 'TOTAL' THEN candidate_votes ELSE 0 END)
                  ELSE sum(candidate_votes) END AS BIGINT) AS candidate_votes
 FROM src
 WHERE office = 'US PRESIDENT' AND party IN ('DEMOCRAT', 'REPUBLICAN')

@@ -83,12 +83,12 @@ def test_two_total_rows_are_summed(spark):
     assert staged(spark, rows)[(2020, "01001", "DEMOCRAT")] == 45
 
 
-def test_null_total_beside_modes_is_null(spark):
-    rows = [
-        [2024, "AA", "Alder", 1001, "US PRESIDENT", "DEMOCRAT", "TOTAL", None],
-        [2024, "AA", "Alder", 1001, "US PRESIDENT", "DEMOCRAT", "ABSENTEE", 9],
-    ]
-    assert staged(spark, rows) == {(2024, "01001", "DEMOCRAT"): None}
+def test_null_total_is_zero_beside_modes_and_null_alone(spark):
+    total, absentee = ([2024, "AA", "Alder", 1001, "US PRESIDENT", "DEMOCRAT", *mode] for mode in (["TOTAL", None], ["ABSENTEE", 9]))
+    unnamed = [*absentee[:6], None, 9]
+    for beside in ([absentee], [unnamed], [absentee, absentee]):
+        assert staged(spark, [total, *beside]) == {(2024, "01001", "DEMOCRAT"): 0}
+    assert staged(spark, [total]) == staged(spark, [total, total]) == {(2024, "01001", "DEMOCRAT"): None}
 
 
 def test_only_the_exact_label_is_a_total(spark):
