@@ -107,8 +107,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     counts = line_quality.measured(line_quality.without_boilerplate(documents, "source"))
     depleted = F.col("boilerplate_words") > DEPLETED * F.col("n_words")
-    failed = F.when(F.col("boilerplate_words").isNull(), F.col("base_failed")).otherwise(depleted | line_quality.text_breaks_rules(F.col("cleaned")))
-    return counts.withColumn("kept", ~failed).drop("text", "source")
+    left_fails = F.when(F.col("boilerplate_words").isNull(), False).otherwise(depleted | line_quality.text_breaks_rules(F.col("cleaned")))
+    return counts.withColumn("kept", ~(F.col("base_failed") | left_fails)).drop("text", "source")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,8 +38,7 @@ def _shared(children: DataFrame, parent: Sequence[str]) -> DataFrame:
     rest = family.orderBy("__ratio", "__name").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     level = (F.col("budget") - F.col("__before")) / F.col("__weights")
     return (
-        children.withColumn("supply", F.when(F.col("weight") > 0, F.col("supply")).otherwise(0))
-        .withColumn("__ratio", F.when(F.col("weight") > 0, F.col("supply") / F.col("weight")).otherwise(0))
+        children.withColumn("__ratio", F.when(F.col("weight") > 0, F.col("supply") / F.col("weight")).otherwise(0))
         .withColumn("__before", F.coalesce(F.sum("supply").over(line), F.lit(0)))
         .withColumn("__weights", F.sum("weight").over(rest))
         .withColumn("__level", F.when((F.col("__weights") > 0) & (level < F.col("__ratio")), F.struct("__ratio", "__name", level.alias("level"))))
@@ -57,17 +56,19 @@ def leaf_budgets(
     `supply` has the text columns `levels`, without NULLs, and `tokens`, one row for each leaf. `weights`
     maps a path from the root, such as ("web",) or ("web", "en"), to its weight among
     its siblings; a path without an entry weighs 1. No leaf gives more than `epochs`
-    times its tokens.
+    times its tokens, and a leaf with a weight of 0 on its path gives none.
     """
     known = [F.struct(F.lit("\x1f".join(map(str, k))).alias("path"), F.lit(float(v)).alias("weight")) for k, v in weights.items()]
     table = F.map_from_entries(F.array(*known)) if known else None
     path = lambda depth: F.concat_ws("\x1f", *levels[:depth])
-    tree = supply.withColumn("__own", F.col("tokens") * F.lit(epochs))
+    weight = lambda depth: F.coalesce(F.element_at(table, path(depth)), F.lit(1.0)) if known else F.lit(1.0)
+    # A branch can only spend what its leaves may give.
+    open_path = F.least(F.lit(1.0), *[weight(depth) for depth in range(1, len(levels) + 1)]) > 0
+    tree = supply.withColumn("__own", F.when(open_path, F.col("tokens") * F.lit(epochs)).otherwise(0))
     budgets = None
     for depth in range(1, len(levels) + 1):
         nodes = tree.groupBy(*levels[:depth]).agg(F.sum("__own").cast("double").alias("supply")).withColumn("__name", path(depth))
-        weight = F.coalesce(F.element_at(table, F.col("__name")), F.lit(1.0)) if known else F.lit(1.0)
-        nodes = nodes.withColumn("weight", weight)
+        nodes = nodes.withColumn("weight", weight(depth))
         above = levels[: depth - 1]
         nodes = nodes.join(budgets, above) if above else nodes.withColumn("budget", F.lit(float(budget)))
         budgets = _shared(nodes, above).select(*levels[:depth], F.col("share").alias("budget"))

@@ -10,7 +10,7 @@ spans. All sentences of a batch are worked through together, word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,19 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(starts, ends, features, row, chain_starts, np.diff(np.append(chain_starts, len(starts))))
 
 
+def words_in_parts(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """`words_of` for many texts: cut part by part, so that the working arrays stay small."""
+    parts, held = [], 0
+    for first, last in row_chunks(offsets):
+        start, end = offsets[first], offsets[last]
+        part = words_of(data[start:end], offsets[first : last + 1] - start)
+        parts.append(Words(part.starts + start, part.ends + start, part.features, part.row + first, part.chain_starts + held, part.chain_sizes))
+        held += len(part.starts)
+    if not parts:
+        return words_of(data, offsets)
+    return Words(*(np.concatenate([getattr(part, field.name) for part in parts]) for field in fields(Words)))
+
+
 def messages(own: np.ndarray, pairs: Sequence[float], words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each word's forward and backward message as odds of toxic against clean, from the words' `own` odds."""
     enter, leave, stay = np.exp(pairs)
@@ -215,7 +228,7 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     # At most 2 x SAMPLE keys, so they can go to all executors.
     sample = known.join(F.broadcast(drawn[0].unionByName(drawn[1])), key).select(text, toxic).toArrow()
     data, offsets = utf8_column(sample.column(0).combine_chunks())
-    words = words_of(data, offsets)
+    words = words_in_parts(data, offsets)
     marks = np.asarray(sample.column(1)).astype(bool)
     new = distinct_texts(words, len(marks))
     words, _ = _chosen(words, np.flatnonzero(new[words.row[words.chain_starts]]))

@@ -26,6 +26,7 @@ from countymart.llm import (
     url_rules,
 )
 from countymart.llm.components import components
+from countymart.llm.rolling import row_chunks, utf8_column
 
 WORDS = "amber birch cedar delta ember fjord grove heath islet jetty knoll larch marsh north ocean".split()
 
@@ -192,6 +193,46 @@ def test_mixture_shares_shortages_among_siblings_first(spark):
     assert {(r.top, r.leaf): round(r.budget) for r in plan.collect()} == {("a", "x"): 100, ("a", "y"): 400, ("b", "x"): 50, ("b", "y"): 50}
 
 
+def shared_budgets(tokens, weights, budget, path=()):
+    """The budgets of the leaves below `path`, found by filling all siblings evenly by weight."""
+    if path in tokens:
+        return {path: min(budget, tokens[path])}
+    children = sorted({leaf[: len(path) + 1] for leaf in tokens if leaf[: len(path)] == path})
+    weight = {child: weights.get(child, 1) for child in children}
+
+    def spendable(node):
+        closed = lambda leaf: any(weights.get(leaf[:depth], 1) == 0 for depth in range(1, len(leaf) + 1))
+        return sum(n for leaf, n in tokens.items() if leaf[: len(node)] == node and not closed(leaf))
+
+    given, hungry, left = dict.fromkeys(children, 0.0), {c for c in children if weight[c] and spendable(c)}, budget
+    while hungry and left > 1e-9:
+        step = min([left / sum(weight[c] for c in hungry), *((spendable(c) - given[c]) / weight[c] for c in hungry)])
+        for child in hungry:
+            given[child] += step * weight[child]
+            left -= step * weight[child]
+        hungry = {c for c in hungry if spendable(c) - given[c] > 1e-9}
+    return {leaf: n for child in children for leaf, n in shared_budgets(tokens, weights, given[child], child).items()}
+
+
+def test_budgets_match_even_filling(spark):
+    rng = np.random.default_rng(4)
+    leaves = [(a, b, c) for a in "ab" for b in "xyz" for c in "12"]
+    for _ in range(4):
+        tokens = {leaf: int(rng.integers(0, 400)) for leaf in leaves}
+        nodes = sorted({leaf[:depth] for leaf in leaves for depth in (1, 2, 3)})
+        weights = {node: int(rng.integers(0, 4)) for node in nodes if rng.random() < 0.7}
+        supply = spark.createDataFrame([(*leaf, n) for leaf, n in tokens.items()], "top string, middle string, leaf string, tokens long")
+        plan = mixture.leaf_budgets(supply, ["top", "middle", "leaf"], weights, 900)
+        found = {(r.top, r.middle, r.leaf): r.budget for r in plan.collect()}
+        assert found == pytest.approx(shared_budgets(tokens, weights, 900), abs=1e-3)
+
+
+def test_leaves_without_weight_hold_back_no_budget(spark):
+    supply = spark.createDataFrame([("a", "x", 500), ("a", "y", 100), ("b", "x", 500)], "top string, leaf string, tokens long")
+    plan = mixture.leaf_budgets(supply, ["top", "leaf"], {("a", "x"): 0}, 600)
+    assert {(r.top, r.leaf): round(r.budget) for r in plan.collect()} == {("a", "x"): 0, ("a", "y"): 100, ("b", "x"): 500}
+
+
 def test_mixture_takes_whole_epochs_and_a_seeded_part(documents):
     levels = {"source": F.col("source")}
     supply = dict(documents.groupBy("source").agg(F.sum(mixture.word_count(F.col("text")))).collect())
@@ -288,6 +329,15 @@ def test_quality_is_judged_on_what_is_left(spark, tmp_path):
     assert len(found) == 60 and all(r.kept == (r.doc_id % 2 == 0) and notice not in r.cleaned for r in found)
 
 
+def test_texts_that_break_the_base_rules_are_never_kept(spark, tmp_path):
+    """Made-up notices: one line stands 14 times in each text, and only without it does the text read well."""
+    own = lambda doc: " ".join(f"word{doc}x{i}" for i in range(60))
+    rows = [(doc, own(doc) + "\nall rights are reserved here" * 14, "s") for doc in range(60)] + [(60, own(60), "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    judged = jobs.document_quality(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in judged} == {**dict.fromkeys(range(60), (True, False)), 60: (False, True)}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rows = [(i, prose(i % 400, 20 + i % 50)) for i in range(900)] + [(900, None), (None, ""), (3, prose(3, 23))]
     table = spark.createDataFrame(rows, "doc_id long, text string")
@@ -332,6 +382,14 @@ def test_messages_give_exact_marginals():
     assert np.allclose(odds / (1 + odds), toxic / total)
 
 
+def test_many_texts_are_cut_into_the_same_words_part_by_part(documents, monkeypatch):
+    data, offsets = utf8_column(documents.select("text").toArrow().column(0).combine_chunks())
+    whole = toxic_spans.words_of(data, offsets)
+    monkeypatch.setattr(toxic_spans, "row_chunks", lambda offsets: row_chunks(offsets, 3000))
+    parts = toxic_spans.words_in_parts(data, offsets)
+    assert all(np.array_equal(getattr(whole, name), getattr(parts, name)) for name in vars(whole))
+
+
 def test_toxic_words_are_learned_and_located(spark, documents):
     """The toxic words are made up; every third text holds some."""
     texts = [prose(i, 40) + (f". you {'grubnak' if i % 2 else 'Snorfle'} {prose(i + 500, 9)}" if i % 3 == 0 else ".") for i in range(240)]
