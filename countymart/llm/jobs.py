@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countymart.llm import (
+    byte_pairs,
     line_quality,
+    manifest,
     mixture,
     neighbours,
     repeated_passages,
     shards,
     similar_documents,
+    spellings,
     token_counts,
     toxic_spans,
     unigram,
@@ -49,11 +52,15 @@ SHARDS = 40
 DEPLETED = 0.7
 
 
-def tokenizer_model(name: str = "piece_bpe_32k.model") -> bytes:
+def tokenizer_file(name: str) -> bytes:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_model() -> bytes:
+    return tokenizer_file("piece_bpe_32k.model")
+
+
 def mixture_levels() -> dict[str, Column]:
     domain = F.when(F.col("source") == LARGE_CRAWL, "crawl").otherwise("sites")
     return {"domain": domain, "language": F.col("lang"), "source": F.col("source")}
@@ -102,6 +109,38 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "exact", "token_ids")
 
 
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of each document's token ids and of the text that they decode to."""
+    vocabulary = byte_pairs.Vocabulary.of_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    ids = byte_pairs.encoded(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).select("doc_id", "token_ids")
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return byte_pairs.decoded(ids, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def proofs(documents: DataFrame, claimed_chars: Column) -> DataFrame:
+    """Proof that each document belongs to the dataset as it stands, tried on copies that claim another number of characters."""
+    fields = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    stored, claimed = (manifest.digest(manifest.record(list(values.values()))) for values in (fields, fields | {"n_chars": claimed_chars}))
+    rows = documents.select("doc_id", "lang", stored.alias("stored"), F.when(~claimed_chars.eqNullSafe(F.col("n_chars")), claimed).alias("claimed"))
+    built = manifest.build(rows, "lang", ["doc_id"], F.col("stored"))
+    return manifest.proved(built, F.col("claimed")).select(
+        "doc_id", "leaf", "subroot", F.lit(built.root).alias("root"), F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's hash, its proof and the root of the dataset."""
+    return proofs(read_table(spark, folder, "documents"), F.col("n_chars"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, each with the spelling that it is a variant of."""
+    words = read_table(spark, folder, "documents").select(F.explode(spellings.letter_runs(F.col("text"))).alias("word"))
+    return spellings.variants(spellings.counted(words))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its text without boilerplate, and whether what is left of it is kept."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
