@@ -8,6 +8,8 @@ counted, graded (warn above 0, error above 1000) and kept as an audit table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from countymart.operators.quality import (
     accepted_values_failures,
     frame_count,
     grade,
+    known_counts,
     relationship_failures,
     row_check_counts,
     union_all,
@@ -122,25 +125,27 @@ def sentinel_failures(staged_vintages: DataFrame) -> DataFrame:
     )
 
 
-def mart_report(mart: DataFrame) -> DataFrame:
-    """(check_name, failures, status) for the six mart checks; any failure errors."""
-    share = F.col("dem_two_party_share")
-    counts = union_all(
-        [
-            row_check_counts(
-                mart,
-                {
-                    "mart_key_not_null": F.col("county_year_office_key").isNull(),
-                    "mart_fips_not_null": F.col("county_fips").isNull(),
-                    "mart_year_not_null": F.col("election_year").isNull(),
-                    "mart_population_not_null": F.col("total_population").isNull(),
-                    "mart_share_in_range": share.isNull() | (share < 0) | (share > 1),
-                },
-            ),
-            frame_count("mart_key_unique", unique_failures(mart, "county_year_office_key")),
-        ]
-    )
-    return grade(counts)
+# Rows of the mart that fail a check, as SQL predicates.
+MART_ROW_FAILURES = {
+    "mart_key_not_null": "county_year_office_key IS NULL",
+    "mart_fips_not_null": "county_fips IS NULL",
+    "mart_year_not_null": "election_year IS NULL",
+    "mart_population_not_null": "total_population IS NULL",
+    "mart_share_in_range": "dem_two_party_share IS NULL OR dem_two_party_share < 0 OR dem_two_party_share > 1",
+}
+
+
+def mart_report(mart: DataFrame, counted: Mapping[str, int] | None = None) -> DataFrame:
+    """(check_name, failures, status) for the six mart checks; any failure errors.
+
+    `counted` gives the failures of the row checks if they are known from the write. Then
+    only the key column is read, for the uniqueness check.
+    """
+    if counted is None:
+        rows = row_check_counts(mart, {name: F.expr(failure) for name, failure in MART_ROW_FAILURES.items()})
+    else:
+        rows = known_counts(mart.sparkSession, {name: counted.get(name, 0) for name in MART_ROW_FAILURES})
+    return grade(rows.unionByName(frame_count("mart_key_unique", unique_failures(mart, "county_year_office_key"))))
 
 
 # Jobs over a folder of landed tables ------------------------------------------

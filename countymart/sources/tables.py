@@ -1,292 +1,168 @@
-"""Tables that are replaced or merged without readers ever seeing half a write.
+"""Tables that are replaced without readers ever seeing half a write.
 
-Plain Parquet has no transactions: `mode('overwrite')` deletes the old files
-before writing the new ones, so a failed or stopped load leaves no table, and
-dynamic partition overwrite leaves a mix of old and new partitions. Here every
-write goes to a fresh folder that is never touched again, and the table only
-changes when a one-file manifest naming the folders of each partition is
-committed. A reader resolves the newest manifest once and reads exactly the
-folders it lists, so it sees the complete old version or the complete new one.
-
-A run that stops before its manifest is committed changes nothing, and running
-it again needs no cleanup. Old folders are kept (they are earlier versions).
-One writer per table is assumed; two concurrent writers may both commit and
-the later manifest wins.
-
-Layout under the table path:
-
-    data/<run>/[<partition column>=<value>/]part-*.parquet
-    _log/<seq>-<run>/part-*.parquet     one row per partition
+Spark writes new rows to a folder of their own. Then a small pointer file names the folders
+that make up the table from now on, and the table's SQL view is pointed at them. A run that
+stops before that changes nothing and needs no cleanup. Earlier folders stay; removing them
+is up to whoever runs the warehouse. Of two writers that start from the same version, the
+second fails.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections import defaultdict
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("commit_id", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("base", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("part_col", T.StringType()),
-        T.StructField("part_value", T.StringType()),
-        T.StructField("schema_json", T.StringType()),
-    ]
-)
+# A table without partitions is one piece of this name.
+WHOLE = "all"
 
 
-def same_columns(a: T.StructType, b: T.StructType) -> bool:
-    """Same column names, order and types (nullability ignored)."""
-    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
+@dataclass(frozen=True)
+class Version:
+    """What a table holds: its columns, and the folder of each piece. `number` counts the versions from 1."""
+
+    number: int
+    schema: T.StructType
+    pieces: dict[str, str]
 
 
 class ManagedTable:
-    """A table at `path` (Parquet unless `fmt` says otherwise), optionally partitioned by one column."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_col: str | None = None,
-        fmt: str = "parquet",
-        options: dict[str, str] | None = None,
-    ):
+    """A Parquet table at `path`. With `partition_col`, each of its values is a piece that can be replaced alone.
+
+    `name`, if given, is the SQL name that always shows the newest version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str | None = None, name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_col = partition_col
-        self.fmt = fmt
-        self.options = dict(options or {})
+        self.name = name
 
-    def _reader(self, schema: T.StructType):
-        return self.spark.read.schema(schema).format(self.fmt).options(**self.options)
+    def _path(self, *parts: str) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.path, *parts]))
 
-    # Reading ----------------------------------------------------------------
+    def _files(self) -> JavaObject:
+        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _manifest(self) -> list | None:
-        """Rows of the newest committed manifest, or None.
-
-        Commit folders sort by sequence number, so only file paths are listed
-        (no file is opened) and just the newest manifest file is read; the
-        cost does not grow with the number of earlier commits.
-        """
-        try:
-            listing = (
-                self.spark.read.format("binaryFile")
-                .option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet")
-                .load(f"{self.path}/_log")
-            )
-            newest = listing.agg(F.max("path").alias("path")).first()["path"]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+    def current(self) -> Version | None:
+        """The newest version, or None if nothing was ever saved."""
+        found = self._files().globStatus(self._path("_versions", "*.json"))
+        if not found:
             return None
-        if newest is None:
-            return None
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(newest).collect() or None
-
-    def schema(self) -> T.StructType | None:
-        m = self._manifest()
-        return None if m is None else T.StructType.fromJson(json.loads(m[0]["schema_json"]))
+        newest = max((file.getPath() for file in found), key=lambda path: path.getName())
+        stream = self._files().open(newest)
+        try:
+            content = json.loads(bytes(stream.readAllBytes()).decode())
+        finally:
+            stream.close()
+        return Version(int(newest.getName().split(".")[0]), T.StructType.fromJson(content["schema"]), content["pieces"])
 
     def read(self) -> DataFrame | None:
-        """The newest committed version, or None if nothing was ever committed."""
-        m = self._manifest()
-        if m is None:
-            return None
-        return self._read_manifest(m)
+        """The rows of the newest version, or None if nothing was ever saved."""
+        version = self.current()
+        return None if version is None else self._rows(version.schema, version.pieces)
 
-    def _read_manifest(self, m: list) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(m[0]["schema_json"]))
-        names = schema.fieldNames()
-        entries = [r for r in m if r["path"] is not None]
-        if not entries:
+    def _rows(self, schema: T.StructType, pieces: dict[str, str]) -> DataFrame:
+        if not pieces:
             return self.spark.createDataFrame([], schema)
-        if not m[0]["part_col"]:
-            return self._reader(schema).load(sorted(r["path"] for r in entries)).select(*names)
-        frames = [
-            self._reader(schema).load(r["path"]).select(*names) for r in entries if r["part_value"] is None
-        ]
-        by_base = defaultdict(list)
-        for r in entries:
-            if r["part_value"] is not None:
-                by_base[r["base"]].append(r["path"])
-        for base, paths in sorted(by_base.items()):
-            reader = self._reader(schema).option("basePath", base)
-            frames.append(reader.load(sorted(paths)).select(*names))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def publish(self, name: str) -> None:
-        """Let SQL read the newest version as `name`; call again after each commit."""
-        m = self._manifest()
-        if m is None:
-            return
-        fields = T.StructType.fromJson(json.loads(m[0]["schema_json"])).fields
-
-        def columns(values: dict[str, str | None]) -> str:
-            return ", ".join(
-                f"CAST({json.dumps(values[f.name])} AS {f.dataType.simpleString()}) AS `{f.name}`" if f.name in values else f"`{f.name}`"
-                for f in fields
-            )
-
-        parts = [
-            f"SELECT {columns({r['part_col']: r['part_value']} if r['part_col'] and r['part_value'] else {})} FROM {self.fmt}.`{r['path']}`"
-            for r in m
-            if r["path"]
-        ]
-        empty = f"SELECT {columns({f.name: None for f in fields})} FROM range(0)"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts) or empty}")
-
-    # Writing ----------------------------------------------------------------
-
-    def _write_run(self, df: DataFrame) -> tuple[str, list[tuple[str | None, str]]]:
-        """Write `df` to a fresh folder; return it and its (partition value, path) entries."""
-        base = f"{self.path}/data/{uuid.uuid4().hex}"
-        if self.partition_col:
-            df.sortWithinPartitions(self.partition_col).write.mode("errorifexists").format(self.fmt).options(
-                **self.options
-            ).partitionBy(self.partition_col).save(base)
-            files = self._reader(df.schema).option("basePath", base).load(base).inputFiles()
-            pattern = re.compile(rf"/{re.escape(self.partition_col)}=([^/]*)/")
-            values = sorted({unquote(mt.group(1)) for f in files if (mt := pattern.search(f))})
-            return base, [(v, f"{base}/{self.partition_col}={v}") for v in values]
-        df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(base)
-        return base, [(None, base)]
-
-    def _commit(self, schema: T.StructType, entries: list[tuple[str | None, str, str]]) -> None:
-        m = self._manifest()
-        seq = 1 if m is None else m[0]["seq"] + 1
-        commit_id = f"{seq:012d}-{uuid.uuid4().hex}"
-        schema_json = schema.json()
-        rows = [
-            (commit_id, seq, base, path, self.partition_col, value, schema_json)
-            for value, base, path in entries
-        ] or [(commit_id, seq, None, None, self.partition_col, None, schema_json)]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.path}/_log/{commit_id}"
-        )
+        return self.spark.read.schema(schema).parquet(*sorted(pieces.values()))
+
+    def stage(self, df: DataFrame) -> StagedWrite:
+        """Write `df` completely without changing the table."""
+        folder = f"data/{uuid.uuid4().hex}"
+        if not self.partition_col:
+            df.write.parquet(f"{self.path}/{folder}")
+            return StagedWrite(self, df.schema, {WHOLE: f"{self.path}/{folder}"})
+        df.withColumn("__piece", F.col(self.partition_col)).write.partitionBy("__piece").parquet(f"{self.path}/{folder}")
+        names = [file.getPath().getName() for file in self._files().globStatus(self._path(folder, "__piece=*"))]
+        return StagedWrite(self, df.schema, {unquote(n.removeprefix("__piece=")): f"{self.path}/{folder}/{n}" for n in names})
 
-    def adopt(self, existing_path: str) -> None:
-        """Make existing Parquet files (an earlier system's table) the first version.
+    def replace(self, df: DataFrame) -> None:
+        """Replace the whole table with `df`."""
+        self.stage(df).commit_replace()
 
-        Nothing is copied or changed: the manifest points at the files as they
-        are, and the next replace writes a new version beside them.
-        """
-        if self._manifest() is not None:
-            raise ValueError(f"{self.path} already has versions")
-        schema = self.spark.read.parquet(existing_path).schema
-        self._commit(schema, [(None, existing_path, existing_path)])
+    def replace_pieces(self, df: DataFrame) -> None:
+        """Replace the pieces that `df` has rows of; others stay as they are."""
+        self.stage(df).commit_pieces()
 
-    def piece_count(self) -> int:
-        m = self._manifest()
-        return 0 if m is None else sum(1 for r in m if r["path"] is not None)
+    def replace_piece(self, piece: object, df: DataFrame) -> None:
+        """Make `df` the piece of that name, such as the rows of one batch; others stay as they are."""
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        StagedWrite(self, df.schema, {str(piece): folder}).commit_pieces()
 
-    def compact_before(self, keep_value: str) -> None:
-        """Rewrite every named piece except `keep_value` as one piece, in one commit.
+    def takes_pieces(self, schema: T.StructType) -> bool:
+        """Whether rows of `schema` can replace single pieces: the columns are the same, and all rows are in pieces."""
+        version = self.current()
+        return version is not None and same_columns(version.schema, schema) and not (self.partition_col and WHOLE in version.pieces)
 
-        For tables of named pieces (no partition column), such as per-batch
-        appends. Readers see the same rows before and after.
-        """
-        m = self._manifest()
-        if m is None or self.partition_col:
+    def adopt(self, existing_path: str) -> None:
+        """Make existing Parquet files, such as an earlier system's table, the first version. They stay as they are."""
+        if self.current() is not None:
+            raise ValueError(f"{self.path} already has versions")
+        self.switch(self.spark.read.parquet(existing_path).schema, {WHOLE: existing_path})
+
+    def switch(self, schema: T.StructType, pieces: dict[str, str], since: int = 0) -> None:
+        """Let readers see `pieces` from now on. Fails if the newest version is no longer `since`."""
+        files, new = self._files(), self._path("_versions", f"_{uuid.uuid4().hex}")
+        stream = files.create(new)
+        stream.write(json.dumps({"schema": schema.jsonValue(), "pieces": pieces}).encode())
+        stream.close()
+        target = self._path("_versions", f"{since + 1:09d}.json")
+        if files.exists(target) or not files.rename(new, target):
+            raise RuntimeError(f"another run has changed {self.path} meanwhile")
+        self.publish()
+
+    def publish(self) -> None:
+        """Point the table's SQL name at the newest version; drop it if there is none."""
+        if not self.name:
             return
-        schema = T.StructType.fromJson(json.loads(m[0]["schema_json"]))
-        old = [r for r in m if r["path"] is not None and r["part_value"] != keep_value]
-        kept = [(r["part_value"], r["base"], r["path"]) for r in m if r["path"] is not None and r["part_value"] == keep_value]
-        if len(old) < 2:
+        version = self.current()
+        if version is None:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
             return
-        rows = self._reader(schema).load(sorted(r["path"] for r in old)).select(*schema.fieldNames())
-        base = f"{self.path}/data/{uuid.uuid4().hex}"
-        path = f"{base}/compacted-before-{keep_value}"
-        rows.write.mode("errorifexists").format(self.fmt).options(**self.options).save(path)
-        self._commit(schema, [(f"compacted-before-{keep_value}", base, path)] + kept)
-
-    def stage_named(self, df: DataFrame, value: object, name: str) -> "StagedWrite":
-        """Write `df` as one named piece holding the rows of partition `value`."""
-        base = f"{self.path}/data/{uuid.uuid4().hex}"
-        path = f"{base}/{name}"
-        df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(path)
-        return StagedWrite(self, df.schema, base, [(str(value), path)])
-
-    def stage(self, df: DataFrame) -> "StagedWrite":
-        """Write `df` completely to a fresh folder without changing the table."""
-        base, entries = self._write_run(df)
-        return StagedWrite(self, df.schema, base, entries)
-
-    def replace(self, df: DataFrame) -> None:
-        """Replace the whole table with `df`, atomically for readers."""
-        self.stage(df).commit_replace()
-
-    def partition_replaceable(self, schema: T.StructType) -> bool:
-        """True if `replace_partitions` can apply a frame of `schema` to this table."""
-        m = self._manifest()
-        if m is None:
-            return False
-        current = T.StructType.fromJson(json.loads(m[0]["schema_json"]))
-        same = same_columns(current, schema)
-        flat = any(r["path"] is not None and r["part_value"] is None for r in m)
-        return same and not flat and m[0]["part_col"] == self.partition_col
-
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Replace only the partitions present in `df`; others keep their files.
-
-        The schema of `df` must equal the table's; a schema change needs
-        `replace`, which rewrites every partition.
-        """
-        self.stage(df).commit_partitions()
+        columns = ", ".join(f"`{field.name}`" for field in version.schema)
+        folders = sorted(version.pieces.values())
+        if len(folders) > 1:
+            folders = [f"{self.path}/{{{','.join(folder.removeprefix(f'{self.path}/') for folder in folders)}}}"]
+        empty = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in version.schema)
+        rows = f"{columns} FROM parquet.`{folders[0]}`" if folders else f"{empty} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {rows}")
 
 
+@dataclass(frozen=True)
 class StagedWrite:
-    """A completely written folder waiting to be committed to its table."""
+    """Completely written rows that are not yet part of their table."""
 
-    def __init__(self, table: ManagedTable, schema: T.StructType, base: str, entries: list):
-        self.table = table
-        self.schema = schema
-        self.base = base
-        self.entries = entries
+    table: ManagedTable
+    schema: T.StructType
+    pieces: dict[str, str]
 
     def read(self) -> DataFrame:
-        if not self.entries:
-            return self.table.spark.createDataFrame([], self.schema)
-        reader = self.table._reader(self.schema)
-        if self.table.partition_col:
-            reader = reader.option("basePath", self.base)
-        return reader.load([p for _, p in self.entries]).select(*self.schema.fieldNames())
+        return self.table._rows(self.schema, self.pieces)
 
     def commit_replace(self) -> None:
-        self.table._commit(self.schema, [(v, self.base, p) for v, p in self.entries])
-
-    def commit_partitions(self) -> None:
-        t = self.table
-        if any(v is None for v, _ in self.entries):
-            raise ValueError("partition replacement needs partitioned or named pieces")
-        m = t._manifest()
-        if m is not None:
-            current = T.StructType.fromJson(json.loads(m[0]["schema_json"]))
-            if not same_columns(current, self.schema):
-                raise ValueError("schema changed; replace the whole table instead")
-            if any(r["path"] is not None and r["part_value"] is None for r in m):
-                raise ValueError("the table holds unpartitioned files; replace the whole table instead")
-        written = {v for v, _ in self.entries}
-        kept = [
-            (r["part_value"], r["base"], r["path"])
-            for r in (m or [])
-            if r["path"] is not None and r["part_value"] not in written
-        ]
-        t._commit(self.schema, kept + [(v, self.base, p) for v, p in self.entries])
+        """Make these rows the whole table."""
+        version = self.table.current()
+        self.table.switch(self.schema, self.pieces, version.number if version else 0)
+
+    def commit_pieces(self) -> None:
+        """Make these rows part of the table, in place of its pieces of the same names."""
+        version = self.table.current()
+        if version and not self.table.takes_pieces(self.schema):
+            raise ValueError("the columns or pieces differ; replace the whole table instead")
+        self.table.switch(self.schema, {**(version.pieces if version else {}), **self.pieces}, version.number if version else 0)
+
+
+def same_columns(a: T.StructType, b: T.StructType) -> bool:
+    """Same column names, order and types (nullability ignored)."""
+    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str) -> str:

@@ -1,6 +1,8 @@
 """Versioned tables, snapshot loads and incremental maintenance."""
 
 import os
+import subprocess
+import sys
 import time
 
 import pytest
@@ -14,9 +16,12 @@ from countymart.plans.pipeline import (
     check_trend,
     gated_publish,
     load_returns_snapshot,
+    replace_checked,
 )
 from countymart.plans.daily import named_tables_refresh, run_daily
-from countymart.plans.staging import stage_returns
+from countymart.plans.checks import mart_report
+from countymart.plans.mart import build_mart
+from countymart.plans.staging import stage_demographics, stage_returns
 from countymart.plans.survey import land_survey, read_landed_survey
 from countymart.sources.files import RAW_RETURNS_SCHEMA, SNAPSHOT_CSV_OPTIONS, latest_matching_file, write_named_files
 from countymart.sources.tables import ManagedTable
@@ -42,7 +47,7 @@ def test_replace_is_atomic_and_failed_write_keeps_old(spark, tmp_path):
 def test_partition_replacement_keeps_other_partitions(spark, tmp_path):
     t = ManagedTable(spark, str(tmp_path / "p"), partition_col="y")
     t.replace(spark.createDataFrame([(1, 2020), (2, 2024)], "v long, y long"))
-    t.replace_partitions(spark.createDataFrame([(3, 2024), (4, 2028)], "v long, y long"))
+    t.replace_pieces(spark.createDataFrame([(3, 2024), (4, 2028)], "v long, y long"))
     assert rows_of(t.read(), "v", "y") == [(1, 2020), (3, 2024), (4, 2028)]
     assert t.read().columns == ["v", "y"]
 
@@ -61,7 +66,7 @@ def test_adopt_reads_existing_files_untouched(spark, tmp_path):
     t = ManagedTable(spark, str(tmp_path / "adopted"), partition_col="y")
     t.adopt(src)
     assert t.read().count() == 4
-    assert not t.partition_replaceable(t.read().schema)
+    assert not t.takes_pieces(t.read().schema)
     t.replace(spark.range(2).withColumn("y", F.lit(0).cast("long")))
     assert t.read().count() == 2 and sorted(os.listdir(src)) == before
 
@@ -348,3 +353,72 @@ def test_each_audit_run_replaces_the_table_of_the_last(spark, sf0001, odd_dir):
     table = ManagedTable(spark, f"{work_root(spark)}/countymart/audits/orphan_returns_audit")
     for folder in (odd_dir, sf0001):
         assert sorted(map(str, orphan_returns_audit(spark, folder).collect())) == sorted(map(str, table.read().collect()))
+
+
+def test_a_second_writer_from_the_same_version_fails(spark, tmp_path):
+    table = ManagedTable(spark, str(tmp_path / "t"))
+    table.replace(spark.range(1))
+    version = table.current()
+    table.replace(spark.range(2))
+    with pytest.raises(RuntimeError, match="another run"):
+        table.switch(version.schema, version.pieces, version.number)
+    assert table.read().count() == 2
+
+
+def test_names_show_every_write_and_vanish_with_the_table(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS named_tables")
+    table = ManagedTable(spark, str(tmp_path / "t"), "y", "named_tables.t")
+    shown = lambda: sorted((tuple(r) for r in spark.sql("SELECT y, v FROM named_tables.t").collect()), key=str)
+    table.replace(spark.createDataFrame([(1, 2020), (2, 2024), (3, None)], "v long, y long"))
+    table.replace_pieces(spark.createDataFrame([(5, 2024)], "v long, y long"))
+    assert shown() == [(2020, 1), (2024, 5), (None, 3)]
+    table.replace(table.read().limit(0))
+    assert shown() == []
+    ManagedTable(spark, str(tmp_path / "other"), "y", "named_tables.t").publish()
+    assert not spark.catalog.tableExists("named_tables.t")
+
+
+def test_loading_a_snapshot_alone_refreshes_raw_and_staged_names(spark, tmp_path):
+    for version, votes in (("1", "40"), ("2", "50")):
+        _write_csv(tmp_path / f"countypres_{version}.csv", [HEADER, LINE_A.replace(",40,", f",{votes},")])
+        load_returns_snapshot(spark, str(tmp_path), str(tmp_path / "wh"))
+        found = spark.sql("SELECT candidatevotes, candidate_votes FROM elections.raw_returns, elections.returns_staging").collect()
+        assert [tuple(r) for r in found] == [(int(votes), int(votes))]
+
+
+RETRIED_WRITE = """
+import sys
+from pyspark import TaskContext
+from pyspark.sql import SparkSession
+from countymart.operators.quality import counted_on_write
+
+spark = SparkSession.builder.master("local[2,3]").config("spark.ui.enabled", "false").getOrCreate()
+
+def stumble(batches):
+    for batch in batches:
+        yield batch
+    if TaskContext.get().attemptNumber() == 0:
+        raise RuntimeError("first attempt fails after its rows were counted")
+
+rows, counts = counted_on_write(spark.range(0, 1000, 1, 4), {"odd": "id % 2 = 1", "none": "id < 0"})
+rows.mapInArrow(stumble, "id long").write.parquet(sys.argv[1])
+print("counted", counts.get)
+"""
+
+
+def test_counts_of_a_write_are_right_after_failed_tasks(tmp_path):
+    """In a session of its own, as only some masters let tasks run again."""
+    run = subprocess.run([sys.executable, "-c", RETRIED_WRITE, str(tmp_path / "out")], capture_output=True, text=True, env={**os.environ, "PYTHONPATH": os.getcwd()})
+    assert "counted {'odd': 500, 'none': 0}" in run.stdout and "first attempt fails" in run.stderr
+
+
+def test_checks_counted_on_write_equal_those_of_the_written_mart(spark, tmp_path):
+    survey = survey_rows()
+    survey[0][1] = None
+    rows = edit(returns_rows(), lambda r: r[2] == "Birch", candidatevotes=0)
+    mart = build_mart(stage_returns(returns_df(spark, rows)), stage_demographics(survey_df(spark, survey)))
+    table = mart_target(spark, str(tmp_path / "mart"))
+    counted = {tuple(r) for r in replace_checked(table, mart.union(mart)).collect()}
+    assert counted == {tuple(r) for r in mart_report(table.read()).collect()}
+    assert sum(failures > 0 for _, failures, _ in counted) == 3
+    assert {r.failures for r in replace_checked(table, mart.limit(0)).collect()} == {0}
