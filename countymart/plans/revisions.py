@@ -50,7 +50,7 @@ def tally_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # The same result stated as DuckDB SQL over the landed tables, for tests. Runs are told by
 # the difference between a snapshot's place among all and among those with the same votes.
-_EACH_SNAPSHOT_SQL = (
+EACH_SNAPSHOT_SQL = (
     STAGED_RETURNS_SQL.replace("WHERE source_file = (SELECT max(source_file) FROM county_returns)", "")
     .replace("SELECT CAST(year AS BIGINT)", "SELECT source_file, CAST(year AS BIGINT)")
     .replace("SELECT election_year, office,", "SELECT source_file, election_year, office,")
@@ -65,7 +65,7 @@ WITH f AS (
 ), t AS (
     SELECT *, place - row_number() OVER (
         PARTITION BY election_year, office, county_fips, state_po, party, candidate_votes ORDER BY place) AS run
-    FROM ({_EACH_SNAPSHOT_SQL}) JOIN f USING (source_file)
+    FROM ({EACH_SNAPSHOT_SQL}) JOIN f USING (source_file)
 )
 SELECT election_year, office, county_fips, state_po, party, candidate_votes, min(source_file) AS first_file,
        arg_min(released, place) AS valid_from, arg_max_null(replaced, place) AS valid_to

@@ -73,19 +73,19 @@ class ManagedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*sorted(pieces.values()))
 
-    def stage(self, df: DataFrame) -> StagedWrite:
-        """Write `df` completely without changing the table."""
+    def stage(self, df: DataFrame, piece: object = WHOLE) -> StagedWrite:
+        """Write `df` completely without changing the table. Without partitions it is one piece, named `piece`."""
         folder = f"data/{uuid.uuid4().hex}"
         if not self.partition_col:
             df.write.parquet(f"{self.path}/{folder}")
-            return StagedWrite(self, df.schema, {WHOLE: f"{self.path}/{folder}"})
+            return StagedWrite(self, df.schema, {str(piece): f"{self.path}/{folder}"})
         df.withColumn("__piece", F.col(self.partition_col)).write.partitionBy("__piece").parquet(f"{self.path}/{folder}")
         names = [file.getPath().getName() for file in self._files().globStatus(self._path(folder, "__piece=*"))]
         return StagedWrite(self, df.schema, {unquote(n.removeprefix("__piece=")): f"{self.path}/{folder}/{n}" for n in names})
 
-    def replace(self, df: DataFrame) -> None:
+    def replace(self, df: DataFrame, piece: object = WHOLE) -> None:
         """Replace the whole table with `df`."""
-        self.stage(df).commit_replace()
+        self.stage(df, piece).commit_replace()
 
     def replace_pieces(self, df: DataFrame) -> None:
         """Replace the pieces that `df` has rows of; others stay as they are."""
@@ -93,9 +93,7 @@ class ManagedTable:
 
     def replace_piece(self, piece: object, df: DataFrame) -> None:
         """Make `df` the piece of that name, such as the rows of one batch; others stay as they are."""
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        df.write.parquet(folder)
-        StagedWrite(self, df.schema, {str(piece): folder}).commit_pieces()
+        self.stage(df, piece).commit_pieces()
 
     def takes_pieces(self, schema: T.StructType) -> bool:
         """Whether rows of `schema` can replace single pieces: the columns are the same, and all rows are in pieces."""

@@ -62,7 +62,8 @@ def returns_stream(
     return lines.where(F.col("source_file") == F.lit(source_file)).drop("source_file")
 
 
-def _run(stream: DataFrame, checkpoint: str, sink: BatchHook, mode: str = "update") -> None:
+def run_batches(stream: DataFrame, checkpoint: str, sink: BatchHook, mode: str = "update") -> None:
+    """Hand every micro-batch that has arrived to `sink`, then stop."""
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -85,7 +86,7 @@ def run_tally(
             after_batch(batch, epoch_id)
         batch.unpersist()
 
-    _run(stage_returns(lines), checkpoint, sink)
+    run_batches(stage_returns(lines), checkpoint, sink)
 
 
 def streaming_tally(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
@@ -121,7 +122,7 @@ def run_daily_counts(spark: SparkSession, lines: DataFrame, root: str) -> DataFr
         upsert(table, batch, ["state_po", "day"])
         batch.unpersist()
 
-    _run(daily_counts(lines), f"{root}/checkpoints/daily", sink)
+    run_batches(daily_counts(lines), f"{root}/checkpoints/daily", sink)
     out = table.read()
     return out if out is not None else daily_counts(lines.sparkSession.createDataFrame([], lines.schema))
 
