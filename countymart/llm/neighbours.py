@@ -4,8 +4,9 @@ Each table cuts space into cells by a few random projections of fixed width. A q
 visits, besides its own cell, the cells next to it in the order in which they are likely
 to hold near vectors. All vectors of the visited cells are ranked by exact distance and
 the best of all tables merged. Queries that find too few are searched again in more cells,
-and those still short are compared with all vectors. Vectors without clusters, such as random directions, have
-their neighbours spread over most cells, so few projections and wide cells are the default.
+and those still short are compared with all vectors. How finely space is cut is tried out
+on a sample: clustered vectors get many small cells, while vectors without clusters, such as
+random directions, have their neighbours spread over most cells and get few wide ones.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ from pyspark.sql import types as T
 
 from countymart.session import checkpointed
 
+# Vectors drawn to size the cells, how many of them ask, and the share of their neighbours that must be found.
+SAMPLE, SAMPLE_QUERIES, SAMPLE_RECALL = 4000, 250, 0.97
+# Projections of a table, and cell widths in distances to a neighbour, that are tried out.
+DEPTHS, WIDTHS = (2, 4, 6), (1.0, 2.0, 4.0, 8.0)
+
 # Vectors and queries of a cell that one task compares; fuller cells are cut into blocks.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 5_000
 
@@ -39,7 +45,8 @@ class Tables:
         self.width, self.depth = width, depth
         self.directions = draw.normal(size=(count, dimensions, depth))
         self.shifts = draw.uniform(0, width, (count, depth))
-        self.steps = np.array(list(product(range(-2, 3), repeat=depth)))
+        reach = 2 if depth < 4 else 1
+        self.steps = np.array(list(product(range(-reach, reach + 1), repeat=depth)))
 
     def cells(self, table: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's cell and its place in it, from 0 to 1 along each projection."""
@@ -56,13 +63,44 @@ class Tables:
         return cell[:, None] + self.steps[best]
 
 
+def sized_tables(sample: np.ndarray, total: int, k: int, count: int, probes: int, seed: int) -> Tables:
+    """Tables that compare the fewest vectors of `sample` and still find `SAMPLE_RECALL` of its neighbours.
+
+    A sample is thinner than all `total` vectors, so fewer neighbours of a query in it are
+    as near as its `k` nearest of all.
+    """
+    dimensions = sample.shape[1]
+    asking = sample[:SAMPLE_QUERIES]
+    distance = np.sqrt(np.maximum((asking**2).sum(axis=1)[:, None] + (sample**2).sum(axis=1) - 2 * asking @ sample.T, 0))
+    np.fill_diagonal(distance, np.inf)
+    nearest = min(len(sample) - 1, max(1, round(k * len(sample) / total)))
+    limit = np.partition(distance, nearest - 1, axis=1)[:, nearest - 1 : nearest]
+    near, usual = distance <= limit, float(np.median(limit))
+    best = None
+    for depth, width in product(DEPTHS, WIDTHS):
+        tried = Tables(dimensions, width * usual or 1.0, count, depth, seed)
+        met = np.zeros(distance.shape, bool)
+        for table in range(count):
+            cells = tried.cells(table, sample)[0]
+            visited = tried.probes(table, asking, probes)
+            names, numbers = np.unique(np.concatenate([cells, visited.reshape(-1, depth)]), axis=0, return_inverse=True)
+            visits = np.zeros((len(asking), len(names)), bool)
+            np.put_along_axis(visits, numbers.ravel()[len(cells) :].reshape(len(asking), -1), True, axis=1)
+            met |= visits[:, numbers.ravel()[: len(cells)]]
+        recall, compared = met[near].mean(), met.mean()
+        # Without a good choice the one that finds most is taken.
+        rank = (recall < SAMPLE_RECALL, compared if recall >= SAMPLE_RECALL else -recall)
+        if best is None or rank < best[0]:
+            best = rank, tried
+    return best[1]
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 4, depth: int = 2, probes: int = 8,
-    width: float = 1.0, seed: int = 17, key: str = "vec_id", vector: str = "embedding",
+    vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 4, probes: int = 8, seed: int = 17, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
     """The `k` nearest found for each query: (query_id, rank, `key`, score), with the Euclidean distance as score.
 
@@ -70,7 +108,7 @@ def nearest(
     Ranks count from 1; of equal distances the smaller key comes first. A vector is no
     candidate for the query of the same key. Vectors that are NULL, zero, of another length than
     most or with NULL or infinite numbers take no part, nor do rows with a NULL key. Repeated
-    rows count once. `width` is a cell's width as a multiple of the vectors' root mean square length.
+    rows count once. Up to `SAMPLE` vectors, drawn by a hash of the key, size the cells.
     """
     lengths = vectors.groupBy(F.size(vector).alias("size")).count().filter("size > 0").orderBy(F.desc("count"), "size").first()
     dimensions = lengths["size"] if lengths else 1
@@ -79,8 +117,9 @@ def nearest(
         F.col("key").isNotNull() & F.coalesce(usable("vector", dimensions), F.lit(False))
     )
     base, asked = take(vectors), take(queries)
-    square, size = base.agg(F.avg(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)), F.count("*")).first()
-    hashed = Tables(dimensions, width * (square or 1.0) ** 0.5, tables, depth, seed)
+    size = base.count()
+    sample = _matrix(base.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()) if size else np.zeros((0, 1))
+    hashed = sized_tables(sample, size, k, tables, probes, seed) if size > 1 else Tables(dimensions, 1.0, tables, 1, seed)
 
     def place(count: int) -> callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +128,7 @@ def nearest(
                 for table in range(tables):
                     cells = hashed.probes(table, data, count) if count else hashed.cells(table, data)[0][:, None]
                     at = np.repeat(np.arange(len(data)), cells.shape[1])
-                    names = [f"{table}:{':'.join(map(str, c))}" for c in cells.reshape(-1, depth).tolist()]
+                    names = [f"{table}:{':'.join(map(str, c))}" for c in cells.reshape(-1, hashed.depth).tolist()]
                     yield pa.RecordBatch.from_arrays([pa.array(names), *(c.take(pa.array(at)) for c in batch.columns)], ["cell", "key", "vector"])
 
         return run

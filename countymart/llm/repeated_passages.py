@@ -80,37 +80,67 @@ def _changed(*columns: pa.ChunkedArray) -> np.ndarray:
 
 
 def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted phrases those that are repeats (`again`), and those that differ from others of the same first rank."""
-    held = list(batches)
-    if not held:
-        return
-    table = pa.Table.from_batches(held)
-    table = table.filter(pa.array(_changed(*table.columns[:4])))  # a repeated row is the same document
-    new_stretch, new_phrase = _changed(table["stretch"]), _changed(table["stretch"], table["phrase"])
-    group = np.cumsum(new_stretch) - 1
-    differing = np.bincount(group, new_phrase) > 1
+    """Of sorted phrases those that are repeats (`again`), and those that differ from others of the same first rank.
+
+    Rows are walked through batch by batch. Of an open rank only its first phrase is held
+    back, until another phrase of that rank shows up.
+    """
     # The first and the last rank may go on in other tasks; their phrases are compared in the last round.
-    differing[[0, -1]] = True
-    again = ~new_phrase
-    chosen = again | differing[group]
-    yield from table.append_column("again", pa.array(again)).filter(pa.array(chosen)).select(["key", "start", "size", "stretch", "again"]).to_batches()
+    before, waiting, differs = None, None, True
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if before is None else [before, batch])
+        table = table.filter(pa.array(_changed(*table.columns[:4])))  # a repeated row is the same document
+        seen = 0 if before is None else 1
+        if len(table) == seen:
+            continue
+        new_stretch, new_phrase = _changed(table["stretch"]), _changed(table["stretch"], table["phrase"])
+        group = np.cumsum(new_stretch) - 1
+        differing = np.bincount(group, new_phrase) > 1
+        differing[0] |= differs and (before is None or not new_stretch[seen])
+        if waiting is not None and differing[0]:
+            yield waiting
+        if differing[0] or group[-1]:
+            waiting = None
+        chosen = ~new_phrase | differing[group]
+        chosen[:seen] = False
+        marked = table.append_column("again", pa.array(~new_phrase))
+        open_first = int(np.flatnonzero(new_stretch)[-1])
+        if not differing[-1] and open_first >= seen:
+            waiting = _columns(marked.slice(open_first, 1))
+        yield from marked.filter(pa.array(chosen)).select(_MARKS).to_batches()
+        before, differs = table.slice(len(table) - 1).to_batches()[0], bool(differing[-1])
+    if waiting is not None:
+        yield waiting
+
+
+_MARKS = ["key", "start", "size", "stretch", "again"]
+
+
+def _columns(row: pa.Table) -> pa.RecordBatch:
+    return row.select(_MARKS).combine_chunks().to_batches()[0]
+
+
+def _whole_ranks(batches: Iterator[pa.RecordBatch], size: int = 16_000_000) -> Iterator[pa.Table]:
+    """Rows sorted by `stretch` in parts of about `size` bytes that never cut through a rank."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) > size:
+            table = pa.Table.from_batches(held)
+            stretch = np.asarray(table["stretch"])
+            ended = int(np.searchsorted(stretch, stretch[-1]))
+            if ended:
+                yield table.slice(0, ended)
+                held = table.slice(ended).combine_chunks().to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _window_repeats(width: int) -> callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of phrases sorted by place: the windows that stand earlier as well."""
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        table = table.filter(pa.array(_changed(table["key"], table["start"])))
-        stretch = np.asarray(table["stretch"]).astype(np.int64)
-        # Equal windows share their first rank, so the ranks can be worked through in parts.
-        parts = 1 + table.nbytes // 16_000_000
-        for part in range(parts):
-            some = table.filter(pa.array(stretch % parts == part)).combine_chunks()
-            if not len(some):
-                continue
+        """Of phrases sorted by first rank and place: the windows that stand earlier as well. Equal windows share their first rank."""
+        for table in _whole_ranks(batches):
+            some = table.filter(pa.array(_changed(table["key"], table["start"]))).combine_chunks()
             text = some["text"].combine_chunks().cast(pa.large_binary())
             offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
             data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
@@ -182,7 +212,7 @@ def repeated_windows(documents: DataFrame, width: int = 100, key: str = "doc_id"
 
     crowded = open_.groupBy("stretch").count().filter(F.col("count") > TASK_PHRASES).select("stretch")
     compared = (
-        texts(open_.join(crowded, "stretch", "left_anti").select(*open_.columns)).repartition(tasks, "stretch").sortWithinPartitions("key", "start")
+        texts(open_.join(crowded, "stretch", "left_anti").select(*open_.columns)).repartition(tasks, "stretch").sortWithinPartitions("stretch", "key", "start")
         .mapInArrow(_window_repeats(width), T.StructType([kind, *long("start", "size")]))
     )
     windows = F.transform(F.sequence(F.lit(1), F.col("size").cast("int")), lambda at: F.xxhash64(F.substring("text", at, F.lit(width))))

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -99,6 +100,19 @@ def test_repeated_passages_match_brute_force(documents, monkeypatch, crowded):
     assert sum(v[0] > 0 for v in expected.values()) > 4
 
 
+def test_sorted_phrases_are_ranked_alike_in_batches_of_any_size():
+    draw = np.random.default_rng(8)
+    rows = sorted(tuple(map(int, draw.integers([6, 3, 9, 3]))) for _ in range(300))
+    table = pa.table(list(map(list, zip(*rows))), names=["stretch", "phrase", "key", "start"]).append_column("size", pa.array([1] * len(rows)))
+    found = lambda size: sorted(str(r) for batch in repeated_passages._ranked(iter(table.to_batches(size))) for r in batch.to_pylist())
+    distinct, whole = set(rows), found(1000)
+    assert len(whole) == len(distinct) and all(found(size) == whole for size in (1, 2, 7, 50))
+    # Only ranks in the middle of a task can be told to hold equal phrases.
+    same = [(s, 0, k, 0) for s in range(5) for k in range(4)]
+    table = pa.table(list(map(list, zip(*same))), names=["stretch", "phrase", "key", "start"]).append_column("size", pa.array([1] * len(same)))
+    assert all(len(found(size)) == 5 * 3 + 2 for size in (1, 3, 4, 100))
+
+
 def test_repeated_passages_leave_whole_characters_and_rows_without_id(spark):
     text = "é" * 40 + "x" + "ü" * 120
     rows = [(1, "ü" * 50 + "y"), (2, text), (None, text), (2, "other " + text)]
@@ -174,6 +188,22 @@ def test_nearest_neighbours_recall_and_order(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("clusters", [20, 500])
+def test_cells_of_clustered_vectors_hold_few_others(clusters):
+    draw = np.random.default_rng(clusters)
+    vectors = (draw.normal(size=(clusters, 32)) * 3)[draw.integers(clusters, size=20_000)] + draw.normal(size=(20_000, 32)) * 0.3
+    tables = neighbours.sized_tables(vectors[: neighbours.SAMPLE], len(vectors), 10, 4, 8, 17)
+    asking = vectors[-200:]
+    distance = np.sqrt(((asking[:, None] - vectors[None]) ** 2).sum(axis=2))
+    met = np.zeros(distance.shape, bool)
+    for table in range(4):
+        cells, visits = tables.cells(table, vectors)[0], tables.probes(table, asking, 8)
+        for probe in range(8):
+            met |= (visits[:, probe, None] == cells[None]).all(axis=2)
+    near = distance <= np.partition(distance, 10, axis=1)[:, 10:11]
+    assert met[near].mean() >= 0.9 and met.mean() < 0.2
+
+
 def test_every_query_gets_all_its_neighbours_on_uneven_vectors(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(400, 8)) * np.where(np.arange(400) % 40 == 0, 1000, 1)[:, None]
