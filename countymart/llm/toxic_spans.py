@@ -141,19 +141,21 @@ def label_words(words: Words, toxic: np.ndarray, used: np.ndarray) -> np.ndarray
     in 100,000), and at least 90 % of the texts with it are toxic, after weighing both
     classes alike.
     """
-    known, features = np.unique(words.features, return_inverse=True)
-    features = features.reshape(words.features.shape)
-    pairs = np.unique(words.row[:, None] * len(known) + features)
-    marks = toxic[pairs // max(1, len(known))]
-    held = np.stack([np.bincount(pairs[marks == kind] % max(1, len(known)), minlength=len(known)) for kind in (False, True)]).astype(float)
     sizes = np.maximum(np.array([(used & ~toxic).sum(), (used & toxic).sum()], float), 1)
     share = sizes[1] / sizes.sum()
-    total = held.sum(axis=0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = 2 * sum(np.nan_to_num(h * np.log(h / (total * p))) for h, p in ((held[1], share), (held[0], 1 - share)))
-        purity = np.nan_to_num((held[1] / sizes[1]) / (held[1] / sizes[1] + held[0] / sizes[0]))
-    telling = (held[1] >= LEAST_TEXTS) & (ratio >= 20) & (purity >= 0.9)
-    return telling[features].any(axis=1) & toxic[words.row]
+    found = np.zeros(len(words.row), bool)
+    # Whole words and beginnings of each length never share a feature, so they are told apart one after another.
+    for column in words.features.T:
+        known, features = np.unique(column, return_inverse=True)
+        pairs = np.unique(words.row * len(known) + features)
+        marks = toxic[pairs // max(1, len(known))]
+        held = np.stack([np.bincount(pairs[marks == kind] % max(1, len(known)), minlength=len(known)) for kind in (False, True)]).astype(float)
+        total = held.sum(axis=0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ratio = 2 * sum(np.nan_to_num(h * np.log(h / (total * p))) for h, p in ((held[1], share), (held[0], 1 - share)))
+            purity = np.nan_to_num((held[1] / sizes[1]) / (held[1] / sizes[1] + held[0] / sizes[0]))
+        found |= ((held[1] >= LEAST_TEXTS) & (ratio >= 20) & (purity >= 0.9))[features]
+    return found & toxic[words.row]
 
 
 def distinct_texts(words: Words, rows: int) -> np.ndarray:
