@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from countymart.session import checkpointed
 
 # Vectors drawn to size the cells, how many of them ask, and the share of their neighbours that must be found.
-SAMPLE, SAMPLE_QUERIES, SAMPLE_RECALL = 4000, 250, 0.97
+SAMPLE, SAMPLE_QUERIES, SAMPLE_RECALL = 4000, 150, 0.97
 # Projections of a table, and cell widths in distances to a neighbour, that are tried out.
 DEPTHS, WIDTHS = (2, 4, 6), (1.0, 2.0, 4.0, 8.0)
 
@@ -118,8 +118,10 @@ def nearest(
     )
     base, asked = take(vectors), take(queries)
     size = base.count()
-    sample = _matrix(base.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()) if size else np.zeros((0, 1))
-    hashed = sized_tables(sample, size, k, tables, probes, seed) if size > 1 else Tables(dimensions, 1.0, tables, 1, seed)
+    # Twice the sample's share is drawn by hash first, so that only few vectors are put in order.
+    drawn = base.filter(F.pmod(F.xxhash64("key"), F.lit(2**20)) <= 2**20 * 2 * SAMPLE / max(size, 1))
+    sample = drawn.orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()
+    hashed = sized_tables(_matrix(sample), size, k, tables, probes, seed) if len(sample) > 1 else Tables(dimensions, 1.0, tables, 1, seed)
 
     def place(count: int) -> callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
