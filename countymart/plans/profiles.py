@@ -107,8 +107,16 @@ def label_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULL equal to NULL) occurring twice or more, with copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    """Rows equal in every column (NULL equal to NULL) occurring twice or more, with copies.
+
+    A first pass counts hashes of rows, so only rows whose hash occurs again are compared
+    in full. Spark sends the repeated hashes to all tasks while they are few, and then
+    no other row is shuffled.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    again = hashed.groupBy("__hash").agg(F.count("*").alias("rows")).where("rows >= 2").select("__hash")
+    candidates = hashed.join(again, "__hash", "left_semi").select(*df.columns)
+    return candidates.groupBy(*df.columns).agg(F.count("*").alias("copies")).where("copies >= 2")
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
