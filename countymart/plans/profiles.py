@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from countymart.functions import composite_code, normalize_label, safe_divide, trim_text, zero_pad_code
 from countymart.operators.aggregates import (
-    conditional_sum,
     pivot_conditional,
     prefer_total_sum,
 )

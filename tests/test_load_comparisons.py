@@ -18,7 +18,6 @@ from countymart.plans.survey import ESTIMATE_COLUMNS
 from countymart.sources.payloads import SURVEY_VARIABLES
 from countymart.sources.tables import ManagedTable
 from countymart.streaming.replacement import follow_snapshots, staged
-from countymart.streaming.returns import table_stream
 from tests.fixtures import edit, returns_df, returns_rows, survey_df
 
 
