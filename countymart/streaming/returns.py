@@ -37,17 +37,16 @@ BatchHook = Callable[[DataFrame, int], None]
 def table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files named `<name>*.parquet` in `folder`, read as a stream.
+    """What is named `<name>*.parquet` in `folder`, read as a stream. Each may be a file or a folder of part files.
 
-    Files landing later (say `<name>-0002.parquet`) are picked up by the next
+    Files landing later (say `<name>-0002.parquet`, or one more part) are picked up by the next
     trigger; files already processed are remembered in the checkpoint.
     """
-    glob = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    landed = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(landed)
 
 
 def returns_stream(

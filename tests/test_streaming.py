@@ -3,6 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from countymart.streaming.returns import (
     run_daily_counts,
     run_mart_upsert,
     run_orphan_monitor,
+    streaming_daily_report_counts,
     streaming_tally,
     table_stream,
 )
@@ -37,6 +39,22 @@ def _pieces(spark, sf001, tmp_path, n):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def table_folders(spark, sf001, tmp_path_factory):
+    """The tables as Spark writes them: each a folder of part files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name in ("county_returns", "acs_county", "acs_payloads"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("query", [streaming_daily_report_counts])
+def test_streams_read_tables_that_are_folders_of_parts(spark, sf001, table_folders, query):
+    got, want = (query(spark, folder).drop("county_name").toPandas() for folder in (table_folders, sf001))
+    assert len(want)
+    assert_same_rows(got, want)
+
+
 def test_tally_over_many_batches_equals_batch_staging(spark, sf001, tmp_path):
     folder = _pieces(spark, sf001, tmp_path, 5)
     root = str(tmp_path / "run")
