@@ -20,6 +20,7 @@ from countymart.streaming.returns import (
     streaming_daily_report_counts,
     streaming_mart_upsert,
     streaming_orphan_monitor,
+    streaming_returns_tally,
     streaming_tally,
     table_stream,
 )
@@ -50,7 +51,7 @@ def table_folders(spark, sf001, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("query", [streaming_daily_report_counts, streaming_mart_upsert, streaming_orphan_monitor, streaming_payload_validation])
+@pytest.mark.parametrize("query", [streaming_daily_report_counts, streaming_mart_upsert, streaming_orphan_monitor, streaming_payload_validation, streaming_returns_tally])
 def test_streams_read_tables_that_are_folders_of_parts(spark, sf001, table_folders, query):
     got, want = (query(spark, folder).drop("county_name").toPandas() for folder in (table_folders, sf001))
     assert len(want)
