@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from countymart.plans.mart import build_mart
 from countymart.plans.staging import stage_demographics, stage_returns
 from countymart.streaming.payloads import run_payload_validation, streaming_payload_validation
+from countymart.streaming.replacement import streaming_snapshot_replacement
 from countymart.streaming.returns import (
     daily_counts,
     latest_status,
@@ -51,7 +52,17 @@ def table_folders(spark, sf001, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("query", [streaming_daily_report_counts, streaming_mart_upsert, streaming_orphan_monitor, streaming_payload_validation, streaming_returns_tally])
+@pytest.mark.parametrize(
+    "query",
+    [
+        streaming_daily_report_counts,
+        streaming_mart_upsert,
+        streaming_orphan_monitor,
+        streaming_payload_validation,
+        streaming_returns_tally,
+        streaming_snapshot_replacement,
+    ],
+)
 def test_streams_read_tables_that_are_folders_of_parts(spark, sf001, table_folders, query):
     got, want = (query(spark, folder).drop("county_name").toPandas() for folder in (table_folders, sf001))
     assert len(want)
