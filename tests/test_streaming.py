@@ -167,6 +167,21 @@ def test_snapshot_watcher_keeps_newest_rejects_bad_and_resumes(spark, tmp_path):
     ]
 
 
+def test_snapshots_in_parts_are_written_by_all_tasks_and_load_like_files(spark, tmp_path):
+    from countymart.sources.files import RAW_RETURNS_SCHEMA, SNAPSHOT_CSV_OPTIONS, latest_matching_file, read_snapshot_csv, write_named_files
+
+    landing = str(tmp_path / "landing")
+    lines = spark.range(0, 40, numPartitions=4).selectExpr(
+        *(f"CAST({'id' if f.name == 'year' else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}" for f in RAW_RETURNS_SCHEMA),
+        "concat('countypres_', id % 2, '.csv') AS source_file",
+    )
+    write_named_files(lines, "source_file", landing, SNAPSHOT_CSV_OPTIONS, in_parts=True)
+    assert len(list((tmp_path / "landing" / "countypres_1.csv").glob("part-*"))) == 4
+    newest = read_snapshot_csv(spark, latest_matching_file(spark, landing))
+    for table in (newest,):
+        assert sorted(row["year"] for row in table.collect()) == list(range(1, 40, 2))
+
+
 def test_daily_counts_over_batches_equal_one_count(spark, sf001, tmp_path):
     folder = _pieces(spark, sf001, tmp_path, 3)
     got = run_daily_counts(spark, returns_stream(spark, folder, max_files_per_trigger=1), str(tmp_path / "run"))
