@@ -168,7 +168,8 @@ def test_snapshot_watcher_keeps_newest_rejects_bad_and_resumes(spark, tmp_path):
 
 
 def test_snapshots_in_parts_are_written_by_all_tasks_and_load_like_files(spark, tmp_path):
-    from countymart.sources.files import RAW_RETURNS_SCHEMA, SNAPSHOT_CSV_OPTIONS, latest_matching_file, read_snapshot_csv, write_named_files
+    from countymart.sources.files import RAW_RETURNS_SCHEMA, SNAPSHOT_CSV_OPTIONS, write_named_files
+    from countymart.streaming.snapshots import ingest_snapshots
 
     landing = str(tmp_path / "landing")
     lines = spark.range(0, 40, numPartitions=4).selectExpr(
@@ -177,8 +178,8 @@ def test_snapshots_in_parts_are_written_by_all_tasks_and_load_like_files(spark,
     )
     write_named_files(lines, "source_file", landing, SNAPSHOT_CSV_OPTIONS, in_parts=True)
     assert len(list((tmp_path / "landing" / "countypres_1.csv").glob("part-*"))) == 4
-    newest = read_snapshot_csv(spark, latest_matching_file(spark, landing))
-    for table in (newest,):
+    watched = ingest_snapshots(spark, landing, str(tmp_path / "watched"), str(tmp_path / "checkpoint"))
+    for table in (watched,):
         assert sorted(row["year"] for row in table.collect()) == list(range(1, 40, 2))
 
 
