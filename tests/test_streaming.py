@@ -168,6 +168,7 @@ def test_snapshot_watcher_keeps_newest_rejects_bad_and_resumes(spark, tmp_path):
 
 
 def test_snapshots_in_parts_are_written_by_all_tasks_and_load_like_files(spark, tmp_path):
+    from countymart.plans.pipeline import load_returns_snapshot
     from countymart.sources.files import RAW_RETURNS_SCHEMA, SNAPSHOT_CSV_OPTIONS, write_named_files
     from countymart.streaming.snapshots import ingest_snapshots
 
@@ -178,8 +179,9 @@ def test_snapshots_in_parts_are_written_by_all_tasks_and_load_like_files(spark,
     )
     write_named_files(lines, "source_file", landing, SNAPSHOT_CSV_OPTIONS, in_parts=True)
     assert len(list((tmp_path / "landing" / "countypres_1.csv").glob("part-*"))) == 4
+    loaded = load_returns_snapshot(spark, landing, str(tmp_path / "loaded"))
     watched = ingest_snapshots(spark, landing, str(tmp_path / "watched"), str(tmp_path / "checkpoint"))
-    for table in (watched,):
+    for table in (loaded, watched):
         assert sorted(row["year"] for row in table.collect()) == list(range(1, 40, 2))
 
 
