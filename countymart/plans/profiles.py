@@ -105,17 +105,18 @@ def label_variants(spark: SparkSession, folder: str) -> DataFrame:
     return label_spellings(returns_table(spark, folder))
 
 
+def equal_rows_together(df: DataFrame, columns: list[str], task_rows: int = 200_000) -> DataFrame:
+    """`df` with rows that are equal in `columns` in one partition, and about `task_rows` rows in each partition at any size."""
+    return df.repartition(1 + df.count() // task_rows, *columns)
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULL equal to NULL) occurring twice or more, with copies.
 
-    A first pass counts hashes of rows, so only rows whose hash occurs again are compared
-    in full. Spark sends the repeated hashes to all tasks while they are few, and then
-    no other row is shuffled.
+    Most rows occur once, so counting them before the shuffle would only fill the memory of its tasks.
+    Each row is shuffled once, and equal rows are counted where they meet.
     """
-    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
-    again = hashed.groupBy("__hash").agg(F.count("*").alias("rows")).where("rows >= 2").select("__hash")
-    candidates = hashed.join(again, "__hash", "left_semi").select(*df.columns)
-    return candidates.groupBy(*df.columns).agg(F.count("*").alias("copies")).where("copies >= 2")
+    return equal_rows_together(df, df.columns).groupBy(*df.columns).agg(F.count("*").alias("copies")).where("copies >= 2")
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
