@@ -273,8 +273,10 @@ def compare_snapshots(raw: DataFrame, file_col: str = "source_file") -> DataFram
     """Per year: lines in the oldest and newest snapshot and those unmatched (as multisets)."""
     ends = raw.agg(F.min(file_col), F.max(file_col)).first()
     old, new = (F.col(file_col).eqNullSafe(F.lit(name)) for name in ends)
+    # Few lines of a snapshot are equal, so they are counted after the shuffle only. Counting before it would hold nearly all lines of a task in memory.
+    lines = raw.where(old | new).select(*SNAPSHOT_LINE, file_col)
     per_line = (
-        raw.where(old | new)
+        equal_rows_together(lines, SNAPSHOT_LINE)
         .groupBy(*SNAPSHOT_LINE)
         .agg(F.count_if(old).cast("long").alias("n_old"), F.count_if(new).cast("long").alias("n_new"))
     )

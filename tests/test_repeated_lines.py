@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from countymart.plans.profiles import repeated_rows
+from countymart.plans.profiles import SNAPSHOT_LINE, compare_snapshots, repeated_rows
+
+NUMBERS = ("year", "county_fips", "candidatevotes")
 
 
 def steps_before_shuffle(df: DataFrame) -> str:
     """The physical plan below its only shuffle of whole rows."""
-    _, below = df._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")
+    _, below = df._jdf.queryExecution().executedPlan().toString().rsplit("REPARTITION_BY_NUM", 1)
     return below
 
 
@@ -19,3 +21,13 @@ def test_repeated_rows_are_shuffled_once(spark):
     assert {tuple(row) for row in found.collect()} == {(1, None, 2), (2, "a", 3)}
     below = steps_before_shuffle(found)
     assert "Aggregate" not in below and "Exchange" not in below
+
+
+def test_snapshot_lines_are_not_gathered_before_the_shuffle(spark):
+    columns = ", ".join(f"{name} {'long' if name in NUMBERS else 'string'}" for name in [*SNAPSHOT_LINE, "source_file"])
+    line = {name: 2024 if name == "year" else None for name in SNAPSHOT_LINE}
+    votes = [("a.csv", 5), ("a.csv", 5), ("b.csv", 5), ("b.csv", 7)]
+    rows = [tuple((line | {"candidatevotes": n}).values()) + (name,) for name, n in votes]
+    found = compare_snapshots(spark.createDataFrame(rows, columns))
+    assert [tuple(row) for row in found.collect()] == [(2024, 2, 2, 1, 1, 10, 12, True)]
+    assert "Aggregate" not in steps_before_shuffle(found)
